@@ -4,6 +4,8 @@ import pytest
 
 from tests.oracle import compare
 from uptake.operators import accounts as acc
+from uptake.operators import experiments as ex
+from uptake.operators import splits as sp
 from uptake.operators import usage as us
 from uptake.plans import scoring
 
@@ -24,6 +26,14 @@ CASES = [
     ("churn_risk_score", scoring.churn_risk_score, acc.CHURN_RISK_SCORE_SQL),
     ("plan_eligibility", scoring.plan_eligibility, acc.PLAN_ELIGIBILITY_SQL),
     ("encode_attributes", scoring.encode_attributes, acc.ENCODE_ATTRIBUTES_SQL),
+    ("temporal_holdout", scoring.temporal_holdout, sp.TEMPORAL_HOLDOUT_SQL),
+    ("split_interactions", scoring.split_interactions, sp.SPLIT_INTERACTIONS_SQL),
+    ("ground_truth", scoring.ground_truth, sp.GROUND_TRUTH_SQL),
+    ("split_profile", scoring.split_profile, sp.SPLIT_PROFILE_SQL),
+    ("ranker_user_split", scoring.ranker_user_split, sp.RANKER_USER_SPLIT_SQL),
+    ("assign_arms", scoring.assign_arms, ex.ASSIGN_ARMS_SQL),
+    ("random_baseline", scoring.random_baseline, ex.RANDOM_BASELINE_SQL),
+    ("experiment_lift", scoring.experiment_lift, ex.EXPERIMENT_LIFT_SQL),
 ]
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from uptake.operators import accounts as acc
+from uptake.operators import experiments as ex
+from uptake.operators import splits as sp
 from uptake.operators import usage as us
 from uptake.sources import Tables
 
@@ -75,6 +77,30 @@ class Inputs:
             "popularity", lambda: us.plan_popularity(self.interactions, self.current, self.features)
         )
 
+    @property
+    def holdout(self) -> DataFrame:
+        return self._get("holdout", lambda: sp.temporal_holdout(self.first_adoption))
+
+    @property
+    def split(self) -> DataFrame:
+        return self._get("split", lambda: sp.split_interactions(self.interactions, self.holdout))
+
+    @property
+    def train(self) -> DataFrame:
+        return self._get("train", lambda: sp.train_of(self.split))
+
+    @property
+    def truth(self) -> DataFrame:
+        return self._get("truth", lambda: sp.ground_truth(self.holdout))
+
+    @property
+    def segments(self) -> DataFrame:
+        return self._get("segments", lambda: acc.with_segments(self.current))
+
+    @property
+    def arms(self) -> DataFrame:
+        return self._get("arms", lambda: ex.assign_arms(self.current))
+
     @property
     def adoption(self) -> DataFrame:
         return self._get(
@@ -155,3 +181,45 @@ def plan_eligibility(spark: SparkSession, folder: str) -> DataFrame:
 def encode_attributes(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     return acc.encode_attributes(i.current, i.features)
+
+
+def temporal_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).holdout
+
+
+def split_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).split
+
+
+def ground_truth(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).truth
+
+
+def split_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return sp.split_profile(Inputs(spark, folder).split)
+
+
+def ranker_user_split(spark: SparkSession, folder: str) -> DataFrame:
+    return sp.ranker_user_split(Inputs(spark, folder).train)
+
+
+def assign_arms(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).arms
+
+
+def random_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return ex.random_baseline(i.current, i.features, i.train)
+
+
+def experiment_rates(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return ex.account_rates(i.raw.experiment_outcomes, i.arms, i.features)
+
+
+def experiment_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.experiment_lift(experiment_rates(spark, folder))
+
+
+def welch_test(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.welch_test(experiment_rates(spark, folder))
