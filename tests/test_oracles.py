@@ -7,7 +7,11 @@ from uptake.operators import accounts as acc
 from uptake.operators import experiments as ex
 from uptake.operators import splits as sp
 from uptake.operators import usage as us
-from uptake.plans import scoring
+from uptake.operators import cold_start as cs
+from uptake.operators import metrics as mt
+from uptake.operators import similarity as sim
+from uptake.operators import tokens as tk
+from uptake.plans import evaluation, scoring
 
 CASES = [
     ("current_accounts", scoring.current_accounts, us.CURRENT_ACCOUNTS_SQL),
@@ -34,6 +38,24 @@ CASES = [
     ("assign_arms", scoring.assign_arms, ex.ASSIGN_ARMS_SQL),
     ("random_baseline", scoring.random_baseline, ex.RANDOM_BASELINE_SQL),
     ("experiment_lift", scoring.experiment_lift, ex.EXPERIMENT_LIFT_SQL),
+    ("account_tokens", evaluation.account_tokens, tk.ACCOUNT_TOKENS_SQL),
+    ("tag_tfidf", evaluation.tag_tfidf, tk.TAG_TFIDF_SQL),
+    ("feature_tokens", evaluation.feature_tokens, tk.FEATURE_TOKENS_SQL),
+    ("token_matrix", evaluation.token_matrix, tk.TOKEN_MATRIX_SQL),
+    ("feature_jaccard", evaluation.feature_jaccard, sim.FEATURE_JACCARD_SQL),
+    ("co_adoption_signal", evaluation.co_adoption_signal, sim.CO_ADOPTION_SIGNAL_SQL),
+    ("category_adoption", evaluation.category_adoption, sim.CATEGORY_ADOPTION_SQL),
+    ("cold_start_recs", evaluation.cold_start_recs, cs.COLD_START_RECS_SQL),
+    ("eligible_cold_start_recs", evaluation.eligible_cold_start_recs, cs.ELIGIBLE_COLD_START_RECS_SQL),
+    ("served_log_validation", evaluation.served_log_validation, mt.SERVED_LOG_VALIDATION_SQL),
+    ("ranking_metrics", evaluation.ranking_metrics, mt.RANKING_METRICS_SQL),
+    ("cold_warm_metrics", evaluation.cold_warm_metrics, mt.COLD_WARM_METRICS_SQL),
+    ("catalog_coverage", evaluation.catalog_coverage, mt.CATALOG_COVERAGE_SQL),
+    ("intra_list_diversity", evaluation.intra_list_diversity, mt.INTRA_LIST_DIVERSITY_SQL),
+    ("popularity_bias", evaluation.popularity_bias, mt.POPULARITY_BIAS_SQL),
+    ("novelty_serendipity", evaluation.novelty_serendipity, mt.NOVELTY_SERENDIPITY_SQL),
+    ("exposure_by_feature", evaluation.exposure_by_feature, mt.EXPOSURE_BY_FEATURE_SQL),
+    ("metrics_by_model_version", evaluation.metrics_by_model_version, mt.METRICS_BY_MODEL_VERSION_SQL),
 ]
 
 

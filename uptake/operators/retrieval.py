@@ -227,3 +227,71 @@ def entity_vectors(token_matrix: DataFrame, token_params: DataFrame, kind: str)
         lambda acc, p: F.zip_with(acc, p["embedding"], lambda s, e: s + p["weight"] * e),
     )
     return grouped.select("id", vector.alias("vector"), "bias")
+
+
+def feature_audience(query_features: DataFrame, account_vectors: DataFrame, feature_vectors: DataFrame,
+                     interactions: DataFrame, current: DataFrame, features: DataFrame, n: int = 100,
+                     dim: int = 8, round_to: int | None = 6) -> tuple[DataFrame, DataFrame]:
+    """Per queried feature, the n current accounts not using it with the
+    highest score (dot product plus biases), ties to the lower account id.
+
+    Accounts stream through in Arrow batches; each batch scores all queried
+    features at once and emits only its own top n per feature, so a feature's
+    final ranking window sees n rows per batch, never all accounts. Returns
+    (result, rejects) where rejects are query ids outside the catalog.
+    """
+    if not 1 <= n <= 500:
+        raise ValueError("n must be within 1..500")
+    q = query_features.select("feature_id").distinct()
+    rejects = q.join(features.select("feature_id"), "feature_id", "left_anti").withColumn(
+        "reason", F.lit("unknown_feature")
+    )
+    wanted = features.join(q, "feature_id", "left_semi")
+    fmat = feature_matrix(feature_vectors, wanted, dim, with_bias=True)
+    rows = account_rows_for_scoring(current, account_vectors, interactions)
+    shared = rows.sparkSession.sparkContext.broadcast(fmat)
+
+    def score(batches):
+        f = shared.value
+        ids, mat, fbias = f["ids"], f["matrix"], f["bias"]
+        pos = {fid: j for j, fid in enumerate(ids)}
+        for pdf in batches:
+            if pdf.empty or len(ids) == 0:
+                continue
+            pdf = pdf.sort_values("account_id", kind="stable")
+            a = _stack(pdf["vector"], dim)
+            abias = pdf["bias"].fillna(0.0).to_numpy(dtype=np.float64)
+            s = _round_half_up(a @ mat.T + abias[:, None] + fbias[None, :], round_to)
+            valid = np.ones_like(s, dtype=bool)
+            for i, used in enumerate(pdf["_used"]):
+                if used is not None and len(used):
+                    cols = [pos[u] for u in used if u in pos]
+                    valid[i, cols] = False
+            keyed = np.where(valid, -s, np.inf)
+            order = np.argsort(keyed, axis=0, kind="stable")[:n, :]
+            ok = np.take_along_axis(valid, order, axis=0)
+            ranks, cols = np.nonzero(ok)
+            rws = order[ranks, cols]
+            yield pd.DataFrame(
+                {
+                    "feature_id": ids[cols],
+                    "account_id": pdf["account_id"].to_numpy()[rws],
+                    "predicted_score": s[rws, cols],
+                }
+            )
+
+    schema = T.StructType(
+        [
+            T.StructField("feature_id", T.StringType()),
+            T.StructField("account_id", T.LongType()),
+            T.StructField("predicted_score", T.DoubleType()),
+        ]
+    )
+    local = rows.select("account_id", "vector", "bias", "_used").mapInPandas(score, schema)
+    w = Window.partitionBy("feature_id").orderBy(F.col("predicted_score").desc(), F.col("account_id"))
+    top = local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    out = top.join(current.select("account_id", "plan_tier", "churn_probability"), "account_id").select(
+        "feature_id", F.col("rank").cast("int").alias("rank"), "account_id", "predicted_score",
+        "plan_tier", "churn_probability",
+    )
+    return out, rejects
