@@ -351,3 +351,27 @@ UNION ALL
 SELECT 'feature', feature_id, row_number() OVER (ORDER BY catalog_position, feature_id) - 1
 FROM features
 """
+
+
+# Sketch precision of the reach estimate: 2^12 registers give a relative
+# standard error near 1.6%, and small counts are held exactly in the sketch's
+# list mode.
+REACH_SKETCH_LG_K = 12
+
+
+def reach_sketches(clean_usage: DataFrame, lg_k: int = REACH_SKETCH_LG_K) -> DataFrame:
+    """One mergeable HyperLogLog sketch of adopting accounts per feature and
+    month. Sketches are built map-side and merged in the shuffle, so the
+    exchange carries sketches, not account ids; stored sketches of earlier
+    months can be unioned with new ones without rescanning the log."""
+    month = F.trunc("usage_date", "month").cast("date")
+    return clean_usage.groupBy("feature_id", month.alias("month")).agg(
+        F.hll_sketch_agg(F.col("account_id"), lg_k).alias("sketch")
+    )
+
+
+def approx_feature_reach(clean_usage: DataFrame, lg_k: int = REACH_SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct accounts per feature and month with usage."""
+    return reach_sketches(clean_usage, lg_k).select(
+        "feature_id", "month", F.round(F.hll_sketch_estimate("sketch")).cast("bigint").alias("reach")
+    )

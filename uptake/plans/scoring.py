@@ -223,3 +223,8 @@ def experiment_lift(spark: SparkSession, folder: str) -> DataFrame:
 
 def welch_test(spark: SparkSession, folder: str) -> DataFrame:
     return ex.welch_test(experiment_rates(spark, folder))
+
+
+def approx_feature_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct adopting accounts per feature and month."""
+    return us.approx_feature_reach(Inputs(spark, folder).clean_usage)
