@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from uptake.session import ship_package
+
 from uptake.functions.frames import attach_totals
 from uptake.operators.experiments import unseen_catalog
 
@@ -115,6 +117,7 @@ def top_n_per_account(account_rows: DataFrame, fmat: dict, dim: int, n: int,
             T.StructField("rank", T.IntegerType()),
         ]
     )
+    ship_package(account_rows.sparkSession)
     return account_rows.select("account_id", "vector", "bias", "_used").mapInPandas(score, schema)
 
 
@@ -287,6 +290,7 @@ def feature_audience(query_features: DataFrame, account_vectors: DataFrame, feat
             T.StructField("predicted_score", T.DoubleType()),
         ]
     )
+    ship_package(rows.sparkSession)
     local = rows.select("account_id", "vector", "bias", "_used").mapInPandas(score, schema)
     w = Window.partitionBy("feature_id").orderBy(F.col("predicted_score").desc(), F.col("account_id"))
     top = local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from uptake.session import ship_package
+
 from uptake.functions.frames import bounded_broadcast
 from uptake.operators.retrieval import _round_half_up, _stack
 from uptake.operators.usage import with_ctes
@@ -95,6 +97,7 @@ def cosine_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 20, dim
             cpdf["account_id"].to_numpy(dtype=np.int64), _stack(cpdf["vector"], dim), k, round_to,
         )
 
+    ship_package(q.sparkSession)
     local = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(block, NEIGHBOR_SCHEMA)
     w = Window.partitionBy("account_id").orderBy(F.col("similarity").desc(), F.col("neighbor_id"))
     return (
@@ -154,6 +157,7 @@ def approx_cosine_neighbors(vectors: DataFrame, k: int = 20, dim: int = 8, table
                     }
                 )
 
+    ship_package(vectors.sparkSession)
     signed = vectors.select("account_id", "vector").mapInPandas(sign, sig_schema)
     sizes = signed.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("_size"))
     chunked = signed.join(sizes, ["table", "bucket"]).withColumn(
@@ -233,6 +237,7 @@ def cooccurrence_counts(train: DataFrame, features: DataFrame) -> DataFrame:
     ids = [r[0] for r in bounded_broadcast(features.select("feature_id")).orderBy("feature_id").collect()]
     spark = train.sparkSession
     shared = spark.sparkContext.broadcast(ids)
+    ship_package(train.sparkSession)
     baskets = train.groupBy("account_id").agg(F.collect_set("feature_id").alias("_items"))
     schema = T.StructType(
         [

@@ -189,8 +189,8 @@ def ranker_training_job(spark: SparkSession, folder: str, out_dir: str | None =
 
 def default_ranker(pipe: Pipeline, params: lr.RankerParams = lr.RankerParams()) -> lr.LambdaRankModel:
     rows, inputs = ranker_rows(pipe)
-    data = lr.prepare(rows.withColumn("role", F.lit("fit")), inputs, params.seed)
-    return lr.fit_lambdarank(data, inputs, params)
+    data, edges = lr.prepare(rows.withColumn("role", F.lit("fit")), inputs, params.seed)
+    return lr.fit_lambdarank(data, inputs, params, edges)
 
 
 # Serving and evaluation -----------------------------------------------------------
