@@ -174,7 +174,7 @@ def ranker_training(pipe: Pipeline, out_dir: str, trials: int = 40, seed: int =
     return result
 
 
-# The trial count and search space follow the reference; a round budget keeps
+# The trial count and search space are the documented defaults; a round budget keeps
 # a tuning run bounded where the caller asks for one.
 TUNING_ROUND_BUDGET = None
 
