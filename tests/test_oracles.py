@@ -19,6 +19,7 @@ CASES = [
     ("parse_features", scoring.parse_features, us.PARSED_FEATURES_SQL),
     ("recent_usage", scoring.recent_usage, us.RECENT_USAGE_SQL),
     ("implicit_scores", scoring.implicit_scores, us.INTERACTIONS_SQL),
+    ("interaction_matrix_wide", scoring.interaction_matrix_wide, us.INTERACTION_MATRIX_WIDE_SQL),
     ("first_adoption", scoring.first_adoption, us.FIRST_ADOPTION_SQL),
     ("usage_profile", scoring.usage_profile, us.USAGE_PROFILE_SQL),
     ("feature_adoption", scoring.feature_adoption, us.FEATURE_ADOPTION_SQL),

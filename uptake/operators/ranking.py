@@ -200,7 +200,7 @@ def explain_recs(ranked: DataFrame, features: DataFrame) -> DataFrame:
 def grouped_ndcg(scored: DataFrame, features: DataFrame, k: int = 10) -> DataFrame:
     """Mean NDCG@k over accounts, each against the ideal of its own labels;
     accounts without a positive score 0."""
-    pos = F.broadcast(features.select("feature_id", "catalog_position"))
+    pos = bounded_broadcast(features.select("feature_id", "catalog_position"))
     rows = scored.join(pos, "feature_id", "left")
     by_score = Window.partitionBy("account_id").orderBy(F.col("score").desc(), F.col("catalog_position"))
     by_label = Window.partitionBy("account_id").orderBy(F.col("label").desc(), F.col("catalog_position"))

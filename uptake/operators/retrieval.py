@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from uptake.session import ship_package
 
-from uptake.functions.frames import attach_totals
+from uptake.functions.frames import attach_totals, bounded_broadcast
 from uptake.operators.experiments import unseen_catalog
 
 # Upper bound on feature-matrix cells (features x dimensions) shipped to every
@@ -163,7 +163,7 @@ def merge_candidates(als: DataFrame, hybrid: DataFrame, train: DataFrame, featur
         F.col("rank").alias("_hyb_rank"),
     ).repartition("account_id")
     seen = train.select("account_id", "feature_id").repartition("account_id")
-    pos = F.broadcast(features.select("feature_id", "catalog_position"))
+    pos = bounded_broadcast(features.select("feature_id", "catalog_position"))
     both = (
         a.join(h, ["account_id", "feature_id"], "full_outer")
         .join(seen, ["account_id", "feature_id"], "left_anti")

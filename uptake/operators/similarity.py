@@ -204,7 +204,7 @@ def similar_accounts(query_ids: DataFrame, vectors: DataFrame, interactions: Dat
     queries = vectors.join(q, "account_id", "left_semi")
     top = cosine_neighbors(queries, vectors, n, dim, round_to=6)
     used = (
-        interactions.join(F.broadcast(features.select("feature_id", "catalog_position")), "feature_id")
+        interactions.join(bounded_broadcast(features.select("feature_id", "catalog_position")), "feature_id")
         .groupBy("account_id")
         .agg(F.collect_set(F.struct("catalog_position", "feature_id")).alias("_used"))
     )
@@ -313,7 +313,7 @@ def co_adoption_best(train: DataFrame, jaccard: DataFrame, features: DataFrame)
     to a feature the account uses in train, and which feature (ties to the
     lowest catalog position). The Jaccard table is at most catalog^2 rows and
     broadcast after a size check."""
-    pos = F.broadcast(features.select(F.col("feature_id").alias("feature_b"), F.col("catalog_position").alias("_pb")))
+    pos = bounded_broadcast(features.select(F.col("feature_id").alias("feature_b"), F.col("catalog_position").alias("_pb")))
     links = bounded_broadcast(
         jaccard.where(F.col("jaccard") > 0).select("feature_a", "feature_b", "jaccard"), limit=1_000_000
     )

@@ -239,6 +239,29 @@ def index_ids(current: DataFrame, features: DataFrame) -> DataFrame:
     return acc.unionByName(feat)
 
 
+# Widest catalog exported as one column per feature.
+WIDE_COLUMN_LIMIT = 2_000
+
+
+def interaction_matrix_wide(interactions: DataFrame, current: DataFrame, features: DataFrame,
+                            max_columns: int = WIDE_COLUMN_LIMIT) -> DataFrame:
+    """The interaction matrix as one row per current account and one score
+    column per catalog feature (in catalog order), zero where the account
+    has no interaction.
+
+    Only for bounded catalogs: the column list is read from the catalog
+    after a count check, and given to ``pivot`` so Spark needs no extra job
+    to find the values. The pivot is a single hash aggregation by account.
+    """
+    n = features.count()
+    if n > max_columns:
+        raise ValueError(f"{n} catalog features exceed the {max_columns}-column limit of the wide export")
+    ids = [r["feature_id"] for r in features.select("feature_id", "catalog_position")
+           .orderBy("catalog_position", "feature_id").collect()]
+    wide = interactions.groupBy("account_id").pivot("feature_id", ids).agg(F.first("score"))
+    return current.select("account_id").join(wide, "account_id", "left").fillna(0.0, subset=ids)
+
+
 # Reference SQL (DuckDB dialect) over the raw input tables. The common table
 # expressions restate the clean-usage and interaction rules so each query's
 # SQL below is self-contained.
@@ -375,3 +398,13 @@ def approx_feature_reach(clean_usage: DataFrame, lg_k: int = REACH_SKETCH_LG_K)
     return reach_sketches(clean_usage, lg_k).select(
         "feature_id", "month", F.round(F.hll_sketch_estimate("sketch")).cast("bigint").alias("reach")
     )
+
+# All current accounts crossed with the catalog, zero-filled, then pivoted:
+# DuckDB orders the pivoted columns by feature id.
+INTERACTION_MATRIX_WIDE_SQL = with_ctes(*BASE_CTES) + """,
+grid AS (
+    SELECT a.account_id, f.feature_id, coalesce(i.score, 0.0) AS score
+    FROM current_accounts a CROSS JOIN features f
+    LEFT JOIN interactions i ON i.account_id = a.account_id AND i.feature_id = f.feature_id)
+PIVOT grid ON feature_id USING first(score) GROUP BY account_id
+"""

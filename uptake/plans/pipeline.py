@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uptake.functions.frames import bounded_broadcast
 from uptake.operators import accounts as acc
 from uptake.operators import cold_start as cs
 from uptake.operators import ranking as rk
@@ -246,7 +247,7 @@ class Pipeline:
         feat = rk.with_display(self.i.features).select(
             "feature_id", "display_name", "category", "complexity_tier", "cta"
         )
-        recs = self.recommendations.join(F.broadcast(feat), "feature_id", "left")
+        recs = self.recommendations.join(bounded_broadcast(feat), "feature_id", "left")
         item = F.struct(
             F.col("rank"), F.col("feature_id"), F.col("display_name"), F.col("category"),
             F.col("complexity_tier"), F.col("relevance_score"), F.col("reason_code"), F.col("cta"),

@@ -134,6 +134,13 @@ def implicit_scores(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).interactions
 
 
+def interaction_matrix_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The interaction matrix exported wide: one row per current account, one
+    zero-filled score column per catalog feature."""
+    i = Inputs(spark, folder)
+    return us.interaction_matrix_wide(i.interactions, i.current, i.features)
+
+
 def first_adoption(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).first_adoption
 
