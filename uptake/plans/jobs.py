@@ -16,7 +16,6 @@ cut-off dates; ``model_bundle_roundtrip`` saves and reloads all models.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
 from dataclasses import replace
 
@@ -169,8 +168,7 @@ def ranker_training(pipe: Pipeline, out_dir: str, trials: int = 40, seed: int =
     rows, inputs = ranker_rows(pipe)
     result = tune(rows, inputs, trials=trials, seed=seed, round_budget=round_budget)
     save_table(result.trials, os.path.join(out_dir, "ranker_trials"))
-    pipe.i.spark.createDataFrame([(result.model.to_json(), json.dumps(inputs))], "model string, inputs string") \
-        .write.mode("overwrite").json(os.path.join(out_dir, "ranker"))
+    result.model.save(pipe.i.spark, os.path.join(out_dir, "ranker"))
     return result
 
 
