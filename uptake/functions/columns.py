@@ -31,6 +31,19 @@ def round_half_up(col: Column | str, places: int) -> Column:
     return F.round(c, places)
 
 
+def round_decimal_half_up(col: Column | str, places: int) -> Column:
+    """Round half away from zero as the decimal arithmetic intends.
+
+    A product of short decimals can land just below a half in binary, for
+    example 0.2145 x 0.3 = 0.06434999999999999, which is the half 0.06435 as
+    a decimal. Values within 1e-7 of a unit in the last kept place below a
+    half are taken as the half.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    scale = float(10 ** places)
+    return F.signum(c) * F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5 + 1e-7)) / F.lit(scale)
+
+
 def clean_label(col: Column | str) -> Column:
     """Trim surrounding white space and lower-case; null stays null."""
     c = F.col(col) if isinstance(col, str) else col

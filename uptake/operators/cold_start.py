@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptake.functions.columns import round_half_up
+from uptake.functions.columns import round_decimal_half_up
 from uptake.functions.frames import bounded_broadcast
 from uptake.operators.accounts import PLAN_RANK_SQL, SEGMENTS_CTE, plan_rank, with_segments
 from uptake.operators.usage import (
@@ -88,10 +88,10 @@ def cold_start_recs(cold: DataFrame, current: DataFrame, features: DataFrame, hi
             "account_id",
             F.col("rank").cast("int").alias("rank"),
             "feature_id",
-            round_half_up(F.least(F.greatest(F.lit(0.75) + F.lit(0.25) * ratio, F.lit(0.0)), F.lit(1.0)), 4).alias("relevance_score"),
-            round_half_up(F.col("avg_adoption_rate") - F.col("popularity"), 4).alias("adoption_gap"),
-            round_half_up(F.col("popularity"), 4).alias("neighbor_rate"),
-            round_half_up(F.col("churn_probability") * F.col("churn_reduction_score"), 4).alias("churn_boost"),
+            round_decimal_half_up(F.least(F.greatest(F.lit(0.75) + F.lit(0.25) * ratio, F.lit(0.0)), F.lit(1.0)), 4).alias("relevance_score"),
+            round_decimal_half_up(F.col("avg_adoption_rate") - F.col("popularity"), 4).alias("adoption_gap"),
+            round_decimal_half_up(F.col("popularity"), 4).alias("neighbor_rate"),
+            round_decimal_half_up(F.col("churn_probability") * F.col("churn_reduction_score"), 4).alias("churn_boost"),
             "risk_tier",
         )
     )
