@@ -78,13 +78,16 @@ def cosine_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 20, dim
         return queries.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA).withColumn("rank", F.lit(1))
     bq = max(1, math.ceil(n_q / block_rows))
     bc = max(1, math.ceil(n_c / block_rows))
+    # Fresh aliases on both sides: the queries are often a subset of the
+    # candidates, and a co-group of one lineage with itself needs distinct
+    # column identities.
     q = queries.select(
-        "account_id", "vector",
+        F.col("account_id").alias("account_id"), F.col("vector").alias("vector"),
         F.pmod(F.xxhash64("account_id"), F.lit(bq)).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(bc - 1))).alias("cb"),
     )
     c = candidates.select(
-        "account_id", "vector",
+        F.col("account_id").alias("account_id"), F.col("vector").alias("vector"),
         F.pmod(F.xxhash64("account_id"), F.lit(bc)).alias("cb"),
         F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"),
     )
