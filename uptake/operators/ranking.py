@@ -197,6 +197,36 @@ def explain_recs(ranked: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
+def ranked_recommendations(scored: DataFrame, k: int = 10) -> DataFrame:
+    """Top k per account with its relevance and reason, in one pass.
+
+    Equals joining ``top_k_ranked``, ``normalize_scores`` and the reason of
+    ``explain_recs`` on (account, feature), but the pool is scored once and
+    both windows share one partitioning by account: the relevance min-max is
+    taken over the whole pool before the top-k cut.
+    """
+    pool = Window.partitionBy("account_id")
+    order = Window.partitionBy("account_id").orderBy(F.col("score").desc(), F.col("catalog_position"))
+    lo, hi = F.min("score").over(pool), F.max("score").over(pool)
+    rel = F.when(hi == lo, F.lit(0.75) + F.lit(0.25) / (F.lit(1.0) + F.exp(-F.col("score")))).otherwise(
+        F.lit(0.75) + F.lit(0.25) * (F.col("score") - lo) / (hi - lo)
+    )
+    top = (
+        scored.select("*", rel.alias("_rel"), F.row_number().over(order).alias("_rank"))
+        .where(F.col("_rank") <= k)
+        .select(
+            "account_id", F.col("_rank").cast("int").alias("rank"), "feature_id", "score",
+            round_half_up("_rel", 4).alias("relevance_score"),
+            round_half_up("adoption_gap", 4).alias("adoption_gap"),
+            round_half_up("churn_boost", 4).alias("churn_boost"),
+            round_half_up("neighbor_rate", 4).alias("neighbor_rate"),
+            round_half_up("co_adoption", 4).alias("co_adoption"),
+            "source_feature",
+        )
+    )
+    return top.withColumn("reason_code", reason_code())
+
+
 def grouped_ndcg(scored: DataFrame, features: DataFrame, k: int = 10) -> DataFrame:
     """Mean NDCG@k over accounts, each against the ideal of its own labels;
     accounts without a positive score 0."""

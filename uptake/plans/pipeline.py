@@ -3,7 +3,11 @@
 ``Pipeline`` wires the operators together for one folder of inputs and one
 set of model tables: account and feature factor vectors (the collaborative
 model), token parameters (the hybrid model), neighbour vectors, and a ranker.
-Every attribute is a lazy DataFrame; nothing is collected except catalog-
+Attributes are DataFrames built on first use. The tables that many branches
+share (the base inputs, the candidate pool, the neighbour graph, the
+co-adoption and category signals) are checkpointed when first built, so
+later plans read them instead of re-planning and recomputing their lineage
+in every branch; the rest stay lazy. Nothing is collected except catalog-
 sized matrices and vocabularies that the operators size-check.
 """
 
@@ -20,6 +24,7 @@ from uptake.operators import retrieval as rt
 from uptake.operators import similarity as sim
 from uptake.operators import tokens as tk
 from uptake.plans.scoring import Inputs
+from uptake.session import cut_lineage
 
 POOL_SIZE = 50
 TOP_K = 10
@@ -47,7 +52,7 @@ class Pipeline:
                  ranker=None, neighbor_vectors: DataFrame | None = None, factor_dim: int = 8,
                  token_dim: int = 8, pool_size: int = POOL_SIZE, k: int = TOP_K,
                  history: str = "interactions"):
-        self.i = inputs
+        self.i = inputs.materialize()
         self.account_factors = account_factors
         self.feature_factors = feature_factors
         self.token_params = token_params
@@ -124,9 +129,9 @@ class Pipeline:
     def pool(self) -> DataFrame:
         return self._get(
             "pool",
-            lambda: rt.merge_candidates(
+            lambda: cut_lineage(rt.merge_candidates(
                 self.als_candidates, self.hybrid_candidates, self.i.train, self.i.features, self.pool_size
-            ),
+            )),
         )
 
     @property
@@ -141,9 +146,9 @@ class Pipeline:
     def neighbors(self) -> DataFrame:
         return self._get(
             "neighbors",
-            lambda: sim.cosine_neighbors(
+            lambda: cut_lineage(sim.cosine_neighbors(
                 self.neighbor_vectors, self.neighbor_vectors, NEIGHBORS, self.factor_dim, round_to=6
-            ),
+            )),
         )
 
     @property
@@ -152,7 +157,8 @@ class Pipeline:
 
     @property
     def category_rates(self) -> DataFrame:
-        return self._get("category_rates", lambda: sim.category_adoption(self.i.train, self.i.features))
+        return self._get("category_rates",
+                         lambda: cut_lineage(sim.category_adoption(self.i.train, self.i.features)))
 
     @property
     def neighbor_rates(self) -> DataFrame:
@@ -163,7 +169,7 @@ class Pipeline:
     @property
     def co_adoption(self) -> DataFrame:
         return self._get(
-            "co_adoption", lambda: sim.co_adoption_best(self.i.train, self.jaccard, self.i.features)
+            "co_adoption", lambda: cut_lineage(sim.co_adoption_best(self.i.train, self.jaccard, self.i.features))
         )
 
     @property
@@ -230,14 +236,16 @@ class Pipeline:
                 "account_id", "rank", "feature_id", "relevance_score",
                 F.lit("onboarding").alias("reason_code"), F.lit(True).alias("cold_start_used"),
             )
+            # Only warm accounts are scored: their pool rows are selected
+            # before the ranker inputs are built.
             warm_ids = self.i.routes.where(~F.col("cold")).select("account_id")
-            keys = ["account_id", "feature_id"]
-            warm = (
-                self.ranked.join(warm_ids, "account_id", "left_semi")
-                .join(self.relevance, keys, "left")
-                .join(self.explained.select(*keys, "reason_code"), keys, "left")
-                .select("account_id", "rank", "feature_id", "relevance_score", "reason_code",
-                        F.lit(False).alias("cold_start_used"))
+            warm_pool = self.filled_pool.join(warm_ids, "account_id", "left_semi")
+            scored = self.ranker.transform(
+                self.features_for(warm_pool.select("account_id", "feature_id", "als_score", "hybrid_score"))
+            )
+            warm = rk.ranked_recommendations(scored, self.k).select(
+                "account_id", "rank", "feature_id", "relevance_score", "reason_code",
+                F.lit(False).alias("cold_start_used"),
             )
             return cold.unionByName(warm)
         return self._get("recommendations", build)

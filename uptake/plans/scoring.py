@@ -12,6 +12,7 @@ from uptake.operators import accounts as acc
 from uptake.operators import experiments as ex
 from uptake.operators import splits as sp
 from uptake.operators import usage as us
+from uptake.session import cut_lineage
 from uptake.sources import Tables
 
 
@@ -33,6 +34,22 @@ class Inputs:
             self._memo[name] = build()
         return self._memo[name]
 
+    SHARED = ("current", "interactions", "split", "truth")
+
+    def materialize(self, names: tuple = SHARED) -> "Inputs":
+        """Checkpoint the shared base tables once (those not already built).
+
+        Retrieval, ranking and serving use the current accounts, the
+        interactions and the split in many branches of one plan; without this
+        every branch re-plans and recomputes their lineage from the raw usage
+        log. Tables already set (for example read back from a written stage)
+        are kept as they are.
+        """
+        for name in names:
+            if name not in self._memo:
+                self._memo[name] = cut_lineage(getattr(self, name))
+        return self
+
     @property
     def features(self) -> DataFrame:
         return self.raw.features

@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "4096",
     "spark.ui.enabled": "false",
+    # Iterative jobs checkpoint every few rounds; remove checkpoint files
+    # once nothing refers to them, so long runs do not fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
 }
 
