@@ -331,16 +331,77 @@ def co_adoption_best(train: DataFrame, jaccard: DataFrame, features: DataFrame)
     )
 
 
+# Largest catalog whose Jaccard matrix (catalog x catalog doubles) is
+# shipped to every task; above it the signal is computed by joins.
+JACCARD_MATRIX_LIMIT = 2_000
+
+SIGNAL_SCHEMA = T.StructType([
+    T.StructField("account_id", T.LongType()),
+    T.StructField("feature_id", T.StringType()),
+    T.StructField("signal", T.DoubleType()),
+    T.StructField("source_feature", T.StringType()),
+])
+
+
 def co_adoption_signal(train: DataFrame, jaccard: DataFrame, features: DataFrame) -> DataFrame:
     """One row per account with train rows and catalog feature: the signal,
-    or (0, null) when no link is positive."""
-    best = co_adoption_best(train, jaccard, features)
-    accounts = train.select("account_id").distinct()
-    grid = accounts.join(bounded_broadcast(features.select("feature_id")), how="cross")
-    return grid.join(best, ["account_id", "feature_id"], "left").select(
-        "account_id", "feature_id", F.coalesce(F.col("signal"), F.lit(0.0)).alias("signal"), "source_feature"
+    or (0, null) when no link is positive.
+
+    For a bounded catalog the Jaccard matrix is broadcast and each account's
+    used features (at most the catalog) are gathered into one row; a task
+    then takes, per catalog feature, the max over the used columns of the
+    matrix, so no account x link rows are ever shuffled. Larger catalogs
+    use the join of ``co_adoption_best``.
+    """
+    n = features.count()
+    if n > JACCARD_MATRIX_LIMIT:
+        best = co_adoption_best(train, jaccard, features)
+        grid = train.select("account_id").distinct().join(bounded_broadcast(features.select("feature_id")), how="cross")
+        return grid.join(best, ["account_id", "feature_id"], "left").select(
+            "account_id", "feature_id", F.coalesce(F.col("signal"), F.lit(0.0)).alias("signal"), "source_feature"
+        )
+    spark = train.sparkSession
+    catalog = features.select("feature_id", "catalog_position").orderBy("catalog_position", "feature_id").toPandas()
+    ids = catalog["feature_id"].tolist()
+    position = {f: k for k, f in enumerate(ids)}
+    links = jaccard.where(F.col("jaccard") > 0).select("feature_a", "feature_b", "jaccard").toPandas()
+    matrix = np.zeros((n, n))
+    if len(links):
+        a = links["feature_a"].map(position)
+        b = links["feature_b"].map(position)
+        ok = a.notna() & b.notna()
+        matrix[a[ok].astype(int).to_numpy(), b[ok].astype(int).to_numpy()] = links["jaccard"][ok].to_numpy()
+    shared = spark.sparkContext.broadcast({"matrix": matrix, "ids": np.asarray(ids, dtype=object)})
+    index = spark.createDataFrame(list(position.items()), "feature_id string, _fi int")
+    used = train.join(F.broadcast(index), "feature_id").groupBy("account_id").agg(
+        F.array_sort(F.collect_set("_fi")).alias("_used")
     )
 
+    def signal(batches):
+        mat, names = shared.value["matrix"], shared.value["ids"]
+        rows = np.arange(len(names))
+        for pdf in batches:
+            sig = np.zeros((len(pdf), len(names)))
+            src = np.empty((len(pdf), len(names)), dtype=object)
+            for i, cols in enumerate(pdf["_used"]):
+                cols = np.asarray(cols, dtype=np.int64)
+                if len(cols) == 0:
+                    continue
+                sub = mat[:, cols]
+                pick = sub.argmax(axis=1)  # first maximum: lowest catalog position
+                best = sub[rows, pick]
+                sig[i] = np.where(best > 0, best, 0.0)
+                src[i] = np.where(best > 0, names[cols[pick]], None)
+            yield pd.DataFrame({
+                "account_id": np.repeat(pdf["account_id"].to_numpy(dtype=np.int64), len(names)),
+                "feature_id": np.tile(names, len(pdf)),
+                "signal": sig.ravel(),
+                "source_feature": src.ravel(),
+            })
+
+    ship_package(spark)
+    return used.mapInPandas(signal, SIGNAL_SCHEMA)
+
 
 def category_adoption(train: DataFrame, features: DataFrame) -> DataFrame:
     """Per account with train rows and catalog category: the share of the
