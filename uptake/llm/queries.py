@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uptake.llm.embedding_dedup import near_duplicate_vectors
 from uptake.llm.minhash_dedup import near_duplicate_groups
+from uptake.llm.passage_dedup import repeated_passages
 from uptake.llm.source_mixing import mix_sources
 
 
@@ -32,3 +33,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the words that the mix of all sources takes of it."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that an earlier document or line already holds, with offsets."""
+    return repeated_passages(_table(spark, folder, "documents"))

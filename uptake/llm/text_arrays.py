@@ -105,12 +105,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of the texts, A-Z read as a-z, and for each text the
-    index of its first word."""
+def word_starts_and_hashes(
+        data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word of the texts, A-Z read as a-z, and for
+    each text the index of its first word."""
     low = LOWER[data]
     starts, ends, first = word_spans(low, offsets)
-    return span_hashes(low, starts, ends), first
+    return starts, ends, span_hashes(low, starts, ends), first
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and for each text the index of its first word."""
+    return word_starts_and_hashes(data, offsets)[2:]
 
 
 def sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
