@@ -43,7 +43,6 @@ PROBES, BITS_PER_ENTRY = 8, 16
 COMMON_WORDS = 200_000
 
 _END = mix(np.array([2], dtype=np.uint64))[0]
-_START = mix(np.array([1], dtype=np.uint64))[0]
 
 
 @dataclass
@@ -56,31 +55,169 @@ class BloomCounts:
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """Level of each n-gram's count, 0 where the filter doesn't hold it."""
         level = np.zeros(len(grams), dtype=np.int64)
-        open_ = np.arange(len(grams))
-        flat = self.bits.reshape(-1)
-        while len(open_):
-            now = grams[open_]
-            segment = (now % np.uint64(len(self.bits))).astype(np.int64) * (SEGMENT_BITS // 8)
-            for bit in _positions(now, level[open_] + 1):
-                hit = (flat[segment + (bit >> 3)] >> (bit & 7).astype(np.uint8)) & 1 == 1
-                if not hit.all():
-                    open_, now, segment = open_[hit], now[hit], segment[hit]
-                    break
-            else:
-                level[open_] += 1
-                continue
-            still = np.ones(len(open_), dtype=bool)
-            for bit in _positions(now, level[open_] + 1):
-                still &= (flat[segment + (bit >> 3)] >> (bit & 7).astype(np.uint8)) & 1 == 1
-            open_ = open_[still]
-            level[open_] += 1
+        left, flat = np.arange(len(grams)), self.bits.reshape(-1)
+        while len(left):
+            for probe in range(PROBES):
+                at = _bit_places(grams[left], level[left] + 1, probe, len(self.bits))
+                left = left[(flat[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
+            level[left] += 1
         return level
 
+    def low(self, level: np.ndarray) -> np.ndarray:
+        """Least count of a level; 0 for level 0."""
+        return np.where(level > 0, self.unit * 2.0 ** (level - 1), 0.0)
 
-def _positions(grams: np.ndarray, level: np.ndarray) -> Iterator[np.ndarray]:
-    """Bits within its segment for each n-gram at a level."""
+
+def _bit_places(grams: np.ndarray, level: np.ndarray, probe: int, segments: int) -> np.ndarray:
+    """Place of a probe's bit in the whole filter; all of an n-gram's are in one segment."""
     one = mix(grams + level.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    step = mix(one) | np.uint64(1)
-    for _ in range(PROBES):
-        yield (one & np.uint64(SEGMENT_BITS - 1)).astype(np.int64)
-        one = one + step
+    inside = (one + np.uint64(probe) * (mix(one) | np.uint64(1))) >> np.uint64(41)
+    return ((grams % np.uint64(segments)) * np.uint64(SEGMENT_BITS) + inside).astype(np.int64)
+
+
+def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
+                segments: int = SEGMENTS) -> DataFrame:
+    """Log10 probabilities of all texts under the model of the training texts.
+
+    ``training`` is a boolean column expression over ``documents``; null counts
+    as true. Returns one row per row: doc_id, held_out, n_tokens (words and one
+    end), n_known (tokens that training texts hold), train_tokens, base_score
+    (by P0 alone) and score. Null and empty texts consist of their end.
+    ``segments`` sets the filter's size, 1 MB each, and is a power of two.
+    """
+    spark = documents.sparkSession
+    ship_package(spark)
+    texts = documents.select(
+        F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"),
+        (~F.coalesce(training, F.lit(True))).alias("held_out"))
+    learned = texts.where("not held_out").select("text")
+    words = cut_lineage(_summed(learned.mapInArrow(_word_counts, "gram bigint, n bigint")))
+    tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    unit = max(1, -(-tokens * BITS_PER_ENTRY // (segments * SEGMENT_BITS)))
+    counts = spark.sparkContext.broadcast(_filter(learned, words, unit, segments))
+    common = words.orderBy(F.desc("n"), "gram").limit(COMMON_WORDS)
+    rows = common.toPandas().sort_values("gram")
+    exact = spark.sparkContext.broadcast((rows["gram"].to_numpy(), rows["n"].to_numpy()))
+    scale = tokens + SMOOTHING * (kinds + 1)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _score_batches(batches, counts.value, *exact.value, scale)
+
+    parts = cut_lineage(texts.mapInArrow(scored, _PARTS)).withColumn("row", F.monotonically_increasing_id())
+    rare = (
+        parts.select("row", F.explode("grams").alias("grams"))
+        .join(words, F.col("grams") == F.col("gram"), "left").groupBy("row").agg(
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_log"), F.count("n").alias("rare_known")))
+    base = (F.col("common_log") + F.coalesce("rare_log", F.lit(0.0))
+            - F.col("n_tokens") * F.lit(float(np.log10(scale))))
+    return parts.join(rare, "row", "left").select(
+        "doc_id", "held_out", "n_tokens",
+        (F.col("common_known") + F.coalesce("rare_known", F.lit(0))).cast("bigint").alias("n_known"),
+        F.lit(tokens).cast("bigint").alias("train_tokens"), base.alias("base_score"),
+        (base + F.col("gain")).alias("score"))
+
+
+_PARTS = ("doc_id bigint, held_out boolean, n_tokens bigint, common_known bigint, common_log double, "
+          "gain double, grams array<bigint>")
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def _filter(learned: DataFrame, words: DataFrame, unit: int, segments: int) -> BloomCounts:
+    """Build the filter's segments in tasks and gather them; their size is fixed."""
+    pairs = learned.mapInArrow(_bigram_counts, "gram bigint, n bigint")
+    kept = (
+        pairs.unionByName(words).withColumn("segment", F.pmod("gram", F.lit(segments)))
+        .repartition(max(1, segments // 4), "segment")
+        .groupBy("segment", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= unit))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros((0, SEGMENT_BITS), dtype=bool)
+        slots = np.full(segments, -1)
+        for batch in batches:
+            number, gram = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)
+            new = np.setdiff1d(number, np.flatnonzero(slots >= 0))
+            slots[new] = len(bits) + np.arange(len(new))
+            bits = np.concatenate([bits, np.zeros((len(new), SEGMENT_BITS), dtype=bool)]) if len(new) else bits
+            slot, level = slots[number], np.frexp(batch.column(2).to_numpy() / unit)[1]
+            for top in range(1, int(level.max(initial=0)) + 1):
+                slot, gram, level = (x[level >= top] for x in (slot, gram, level))
+                for probe in range(PROBES):
+                    at = _bit_places(gram, np.full(len(gram), top), probe, segments) % SEGMENT_BITS
+                    bits[slot, at] = True
+        for one in np.flatnonzero(slots >= 0).tolist():
+            packed = np.packbits(bits[slots[one]], bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([one], pa.int64()), pa.array([packed], pa.binary())], names=["segment", "bits"])
+
+    whole = np.zeros((segments, SEGMENT_BITS // 8), dtype=np.uint8)
+    for row in kept.mapInArrow(build, "segment bigint, bits binary").collect():
+        whole[row["segment"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return BloomCounts(whole, unit)
+
+
+def _token_hashes(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For each piece of texts: its range, all tokens with an end after each
+    text, and where each text's tokens begin."""
+    data, offsets = text_bytes(column)
+    for lo, hi in pieces(offsets):
+        words, first = word_hashes(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
+        yield lo, hi, np.insert(words, first[1:], _END), first + np.arange(hi - lo + 1)
+
+
+def _bigrams(tokens: np.ndarray) -> np.ndarray:
+    """Hash of each token and the one before it."""
+    return mix(np.roll(tokens, 1) * np.uint64(3) + tokens)
+
+
+def _counted(grams: np.ndarray) -> pa.RecordBatch:
+    gram, n = np.unique(grams, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], names=["gram", "n"])
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, _, tokens, _ in _token_hashes(batch.column(0)):
+            yield _counted(tokens)
+
+
+def _bigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, _, tokens, first in _token_hashes(batch.column(0)):
+            yield _counted(np.delete(_bigrams(tokens), first[:-1]))
+
+
+def _score_batches(batches: Iterator[pa.RecordBatch], counts: BloomCounts, common: np.ndarray,
+                   times: np.ndarray, scale: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for lo, hi, tokens, first in _token_hashes(batch.column(1)):
+            begin = first[:-1]
+            # Exact counts of common words; the other words leave as lists.
+            place = np.minimum(np.searchsorted(common, tokens.view(np.int64)), max(0, len(common) - 1))
+            known = common[place] == tokens.view(np.int64) if len(common) else np.zeros(len(tokens), bool)
+            n = times[place] if len(common) else np.zeros(len(tokens))
+            logs = np.where(known, np.log10(n + SMOOTHING), 0.0)
+            gain = np.log10(_smoothing_factor(tokens, first, counts, scale))
+            rare, ends = tokens[~known].view(np.int64), np.searchsorted(np.flatnonzero(~known), first)
+            lists = pa.array(ends.astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(lo, hi - lo), batch.column(2).slice(lo, hi - lo), pa.array(np.diff(first)),
+                 pa.array(np.add.reduceat(known.astype(np.int64), begin)), pa.array(np.add.reduceat(logs, begin)),
+                 pa.array(np.add.reduceat(gain, begin)), pa.ListArray.from_arrays(lists, pa.array(rare))],
+                names=["doc_id", "held_out", "n_tokens", "common_known", "common_log", "gain", "grams"])
+
+
+def _smoothing_factor(tokens: np.ndarray, first: np.ndarray, counts: BloomCounts, scale: float) -> np.ndarray:
+    """P(w | h) / P0(w) for every token."""
+    words, of_word = np.unique(tokens, return_inverse=True)
+    high = (2 * counts.low(counts.levels(words)))[of_word]
+    previous = np.roll(high, 1)
+    previous[first[:-1]] = 0  # nothing precedes a text's first word
+    factor = np.where(previous > 0, 1 - BIGRAM_WEIGHT, 1.0)
+    able = np.flatnonzero((previous > 0) & (high > 0))
+    pair, of_pair = np.unique(_bigrams(tokens)[able], return_inverse=True)
+    both = counts.low(counts.levels(pair))[of_pair]
+    factor[able] += BIGRAM_WEIGHT * both / previous[able] * scale / (high[able] + SMOOTHING)
+    return factor

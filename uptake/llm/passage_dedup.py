@@ -1,6 +1,8 @@
 """Removal of repeated passages by hashing lines and the sentences in them.
 
-1. Each line is cut after sentence marks into units. A unit's digest covers
+1. Each line is cut into units after sentence marks and, for long stretches
+   without one, after one word in sixteen that its hash picks; the same words
+   are thus cut alike wherever they stand. A unit's digest covers
    its words, with A-Z as a-z and without the white space, so that a passage is
    found again inside another line or with other spacing.
 2. Digests are grouped over all documents. The earliest occurrence, by doc_id
@@ -23,6 +25,7 @@ from uptake.llm.text_arrays import mix, pieces, text_bytes, word_starts_and_hash
 from uptake.session import cut_lineage, ship_package
 
 LEAST_WORDS = 20
+CUT_WORDS = 16
 
 _UNITS = "doc_id bigint, digests array<bigint>, words array<int>, starts array<int>, ends array<int>"
 _ENDS_SENTENCE = np.zeros(256, dtype=bool)
@@ -82,8 +85,8 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lo, hi in pieces(offsets):
             part, at = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
             starts, ends, hashes, first = word_starts_and_hashes(part, at)
-            # A word ends its unit before a line break, at a sentence mark or as the text's last.
-            closes = _ENDS_SENTENCE[part[ends - 1]]
+            # A word ends its unit at a sentence mark, by its hash, before a line break or as the text's last.
+            closes = _ENDS_SENTENCE[part[ends - 1]] | (hashes % np.uint64(CUT_WORDS) == 0)
             lines = np.cumsum(part == 10)
             closes[:-1] |= lines[starts[1:]] != lines[starts[:-1]]
             closes[first[1:][first[1:] > first[:-1]] - 1] = True

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from uptake.llm.bloom_language_model import score_texts
 from uptake.llm.embedding_dedup import near_duplicate_vectors
 from uptake.llm.minhash_dedup import near_duplicate_groups
 from uptake.llm.passage_dedup import repeated_passages
@@ -20,6 +22,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def _fold(parts: int) -> Column:
+    """Which of so many equal parts a document belongs to, by its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its group of near duplicates and whether it stays."""
     return near_duplicate_groups(_table(spark, folder, "documents"))
@@ -38,3 +45,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that an earlier document or line already holds, with offsets."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document, learned from nine tenths of them."""
+    return score_texts(_table(spark, folder, "documents"), training=_fold(10) != 0)
