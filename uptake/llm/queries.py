@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.llm.bloom_language_model import score_texts
+from uptake.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
 from uptake.llm.embedding_dedup import near_duplicate_vectors
 from uptake.llm.minhash_dedup import near_duplicate_groups
 from uptake.llm.passage_dedup import repeated_passages
@@ -22,6 +23,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def byte_bpe_ranks() -> dict[bytes, int]:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def _fold(parts: int) -> Column:
     """Which of so many equal parts a document belongs to, by its id alone."""
     return F.crc32(F.col("doc_id").cast("string")) % parts
@@ -50,3 +56,12 @@ def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of each document, learned from nine tenths of them."""
     return score_texts(_table(spark, folder, "documents"), training=_fold(10) != 0)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's BPE ids and of the bytes decoded from them."""
+    ranks = byte_bpe_ranks()
+    both = decode_tokens(encode_texts(_table(spark, folder, "documents"), ranks), ranks)
+    return both.select(
+        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
