@@ -120,51 +120,86 @@ def _scan(kind: np.ndarray) -> np.ndarray:
     return np.flatnonzero(found.T.reshape(-1)[:len(kind)])
 
 
-def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one pre-token: the pair of lowest rank merges first, the left one on ties."""
-    if word in ranks:
-        return [ranks[word]]
-    n = len(word)
-    return _merge_long(word, ranks) if n > 64 else _merge_short(word, ranks)
-
-
-def _merge_short(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    parts, none = [word[i:i + 1] for i in range(len(word))], len(ranks) + 1
-    pairs = [ranks.get(word[i:i + 2], none) for i in range(len(word) - 1)]
-    while pairs and (least := min(pairs)) < none:
-        i = pairs.index(least)
-        parts[i] += parts.pop(i + 1)
-        del pairs[i]
-        if i < len(pairs):
-            pairs[i] = ranks.get(parts[i] + parts[i + 1], none)
-        if i:
-            pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], none)
-    return [ranks[part] for part in parts]
-
-
-def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same with a heap of pairs, for words whose pairs are too many to search."""
-    n = len(word)
-    end, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := ranks.get(word[i:i + 2])) is not None]
-    heapq.heapify(heap)
-    while heap:
-        _, i, stop = heapq.heappop(heap)
-        middle = end[i]
-        if middle < 0 or middle >= n or end[middle] != stop:
-            continue
-        end[i], end[middle] = stop, -1
-        if stop < n:
-            before[stop] = i
-            if (rank := ranks.get(word[i:end[stop]])) is not None:
-                heapq.heappush(heap, (rank, i, end[stop]))
-        if before[i] >= 0 and (rank := ranks.get(word[before[i]:stop])) is not None:
-            heapq.heappush(heap, (rank, before[i], stop))
-    out, i = [], 0
-    while i < n:
-        out.append(ranks[word[i:end[i]]])
-        i = end[i]
-    return out
+class PairMerger:
+    """Merges byte pairs of pre-tokens: the pair of lowest rank first, the left
+    one on ties. Short words are merged side by side as rows of a matrix."""
+
+    NONE = np.iinfo(np.int32).max
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.size = ranks, max(ranks.values()) + 1
+        merged = [(ranks[t[:i]] * self.size + ranks[t[i:]], rank) for t, rank in ranks.items()
+                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
+        table = np.array(sorted(merged) + [(np.iinfo(np.int64).max, self.NONE)], dtype=np.int64)
+        self.pairs, self.results = table[:, 0].copy(), table[:, 1].astype(np.int32)
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
+
+    def merge(self, words: list[bytes]) -> list[list[int]]:
+        """Ids of each word; a word that is itself a token is one id."""
+        out = [[self.ranks[w]] if w in self.ranks else None for w in words]
+        for low, high in ((1, 8), (8, 16), (16, 32)):
+            rows = [i for i, w in enumerate(words) if out[i] is None and low < len(w) <= high]
+            for i, ids in zip(rows, self._merge_rows([words[i] for i in rows], high)):
+                out[i] = ids
+        return [self._merge_long(w) if ids is None else ids for w, ids in zip(words, out)]
+
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Id that two ids merge into; NONE for pairs that don't merge."""
+        pair = left.astype(np.int64) * self.size + right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.results[at], self.NONE)
+
+    def _merge_rows(self, words: list[bytes], width: int) -> list[list[int]]:
+        if not words:
+            return []
+        flat = np.frombuffer(b"".join(w.ljust(width + 1, b"\0") for w in words), dtype=np.uint8)
+        ids = self.bytes[flat].reshape(len(words), width + 1)
+        ids[np.arange(width + 1) >= np.array([len(w) for w in words])[:, None]] = -1
+        pairs = np.full(ids.shape, self.NONE, dtype=np.int32)
+        pairs[:, :-1] = self._joined(ids[:, :-1], ids[:, 1:])
+        done, row, columns = np.full(ids.shape, -1, dtype=np.int32), np.arange(len(words)), np.arange(width)
+        while len(row):
+            at = pairs.argmin(axis=1)
+            best = pairs[np.arange(len(row)), at]
+            ends = best == self.NONE
+            if ends.any():
+                done[row[ends]] = ids[ends]
+                row, ids, pairs, at, best = (x[~ends] for x in (row, ids, pairs, at, best))
+            each = np.arange(len(row))
+            # Close the gap that the right half of the pair leaves.
+            source = columns + (columns > at[:, None])
+            ids[:, :-1] = np.take_along_axis(ids, source, axis=1)
+            pairs[:, :-1] = np.take_along_axis(pairs, source, axis=1)
+            ids[each, at] = best
+            pairs[each, at] = self._joined(best, ids[each, at + 1])
+            inner = np.flatnonzero(at > 0)
+            pairs[inner, at[inner] - 1] = self._joined(ids[inner, at[inner] - 1], best[inner])
+        sizes = (done >= 0).sum(axis=1)
+        return [ids[:n] for ids, n in zip(done.tolist(), sizes.tolist())]
+
+    def _merge_long(self, word: bytes) -> list[int]:
+        """One word, with a heap of its pairs."""
+        n, ranks = len(word), self.ranks
+        end, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := ranks.get(word[i:i + 2])) is not None]
+        heapq.heapify(heap)
+        while heap:
+            _, i, stop = heapq.heappop(heap)
+            middle = end[i]
+            if middle < 0 or middle >= n or end[middle] != stop:
+                continue
+            end[i], end[middle] = stop, -1
+            if stop < n:
+                before[stop] = i
+                if (rank := ranks.get(word[i:end[stop]])) is not None:
+                    heapq.heappush(heap, (rank, i, end[stop]))
+            if before[i] >= 0 and (rank := ranks.get(word[before[i]:stop])) is not None:
+                heapq.heappush(heap, (rank, before[i], stop))
+        out, i = [], 0
+        while i < n:
+            out.append(ranks[word[i:end[i]]])
+            i = end[i]
+        return out
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -184,11 +219,11 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_col: str = "d
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, list[int]] = {}
+        merger, known = PairMerger(shared.value), {}
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             for lo, hi in pieces(offsets):
-                ids, first = _encode(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo], shared.value, known)
+                ids, first = _encode(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo], merger, known)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo), pa.ListArray.from_arrays(pa.array(first), pa.array(ids))],
                     names=["doc_id", "token_ids"])
@@ -197,21 +232,19 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_col: str = "d
         encoded, "doc_id bigint, token_ids array<int>")
 
 
-def _encode(data: np.ndarray, offsets: np.ndarray, ranks: dict[bytes, int],
+def _encode(data: np.ndarray, offsets: np.ndarray, merger: PairMerger,
             known: dict[bytes, list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, and where each text's begin."""
     starts = pretoken_starts(data, offsets)
     ends = np.append(starts[1:], len(data))[:len(starts)]
     _, example, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    raw, words = data.tobytes(), []
-    for a, b in zip(starts[example].tolist(), ends[example].tolist()):
-        word = raw[a:b]
-        ids = known.get(word)
-        if ids is None:
-            if len(known) >= CACHED_WORDS:
-                known.clear()
-            ids = known[word] = merge_pairs(word, ranks)
-        words.append(ids)
+    raw = data.tobytes()
+    spans = [raw[a:b] for a, b in zip(starts[example].tolist(), ends[example].tolist())]
+    if len(known) > CACHED_WORDS:
+        known.clear()
+    new = [word for word in spans if word not in known]
+    known.update(zip(new, merger.merge(new)))
+    words = [known[word] for word in spans]
     sizes = np.array([len(w) for w in words], dtype=np.int64)
     flat = np.array([i for w in words for i in w], dtype=np.int32)
     ids = _gathered(flat, np.cumsum(sizes) - sizes, sizes, which)

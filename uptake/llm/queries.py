@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptake.llm.ball_tree_search import nearest_products
 from uptake.llm.bloom_language_model import score_texts
 from uptake.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
 from uptake.llm.embedding_dedup import near_duplicate_vectors
@@ -65,3 +66,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return both.select(
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def largest_vector_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others."""
+    return nearest_products(_table(spark, folder, "embeddings"), queries=F.col("vec_id") % 50 == 0)
