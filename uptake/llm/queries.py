@@ -17,6 +17,7 @@ from uptake.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
 from uptake.llm.embedding_dedup import near_duplicate_vectors
 from uptake.llm.minhash_dedup import near_duplicate_groups
 from uptake.llm.passage_dedup import repeated_passages
+from uptake.llm.quality_trees import ACCEPTED, labelled_sample, quality_score, train_quality
 from uptake.llm.source_mixing import mix_sources
 
 
@@ -71,3 +72,13 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def largest_vector_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all others."""
     return nearest_products(_table(spark, folder, "embeddings"), queries=F.col("vec_id") % 50 == 0)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of quality of each document, learned from four fifths of the labels."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    trees = train_quality(labelled_sample(documents, labels, "quality", learnable=_fold(5) != 0))
+    return documents.select(
+        "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"),
+        quality_score(trees, F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= ACCEPTED).cast("int"))
