@@ -18,7 +18,9 @@ from uptake.llm.embedding_dedup import near_duplicate_vectors
 from uptake.llm.minhash_dedup import near_duplicate_groups
 from uptake.llm.passage_dedup import repeated_passages
 from uptake.llm.quality_trees import ACCEPTED, labelled_sample, quality_score, train_quality
+from uptake.llm.secret_scan import secrets_in, seeded_findings, train_secret_forest
 from uptake.llm.source_mixing import mix_sources
+from uptake.llm.toxicity import toxicity_score, train_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +84,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"),
         quality_score(trees, F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= ACCEPTED).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic, learned from three quarters of the labels."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = train_toxicity(labelled_sample(documents, labels, "toxic", learnable=_fold(4) != 2))
+    return documents.select(
+        "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"),
+        toxicity_score(model, F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= ACCEPTED).cast("int"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each secret found in the documents, with its place and score."""
+    documents = _table(spark, folder, "documents")
+    forest = train_secret_forest(seeded_findings(documents))
+    return documents.select("doc_id", F.explode(secrets_in(forest, F.col("text"), F.col("source"))).alias("found")).select(
+        "doc_id", "found.*")
