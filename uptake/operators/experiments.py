@@ -130,7 +130,7 @@ def welch_test(rates: DataFrame, alpha: float = 0.05) -> DataFrame:
 ARMS_CTE = f"""arms AS (
     SELECT account_id,
            CASE WHEN row_number() OVER (ORDER BY {HASH_SQL.format(salt='arm', key='CAST(account_id AS VARCHAR)')}, account_id) - 1
-                     < greatest(1, floor(0.8 * count(*) OVER ())) THEN 'treatment' ELSE 'control' END AS arm
+                     < floor(0.8 * count(*) OVER ()) THEN 'treatment' ELSE 'control' END AS arm
     FROM current_accounts)"""
 
 RATES_CTE = """rates AS (

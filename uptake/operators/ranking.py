@@ -13,7 +13,7 @@ from uptake.functions.columns import (
     RISK_ORDER,
     display_name,
     ordinal,
-    round_half_up,
+    round_decimal_half_up,
 )
 from uptake.functions.frames import bounded_broadcast
 from uptake.operators.accounts import with_segments
@@ -112,7 +112,7 @@ class LinearScorer:
         expr = F.lit(0.0)
         for name, w in self.weights.items():
             expr = expr + F.lit(float(w)) * F.coalesce(F.col(name).cast("double"), F.lit(0.0))
-        return round_half_up(expr, self.round_to) if self.round_to is not None else expr
+        return round_decimal_half_up(expr, self.round_to) if self.round_to is not None else expr
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("score", self.expression())
@@ -128,10 +128,10 @@ def top_k_ranked(scored: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select(
             "account_id", F.col("rank").cast("int").alias("rank"), "feature_id", "score",
-            round_half_up("adoption_gap", 4).alias("adoption_gap"),
-            round_half_up("churn_boost", 4).alias("churn_boost"),
-            round_half_up("neighbor_rate", 4).alias("neighbor_rate"),
-            round_half_up("co_adoption", 4).alias("co_adoption"),
+            round_decimal_half_up("adoption_gap", 4).alias("adoption_gap"),
+            round_decimal_half_up("churn_boost", 4).alias("churn_boost"),
+            round_decimal_half_up("neighbor_rate", 4).alias("neighbor_rate"),
+            round_decimal_half_up("co_adoption", 4).alias("co_adoption"),
             "source_feature",
         )
     )
@@ -145,7 +145,7 @@ def normalize_scores(scored: DataFrame) -> DataFrame:
     rel = F.when(hi == lo, F.lit(0.75) + F.lit(0.25) / (F.lit(1.0) + F.exp(-F.col("score")))).otherwise(
         F.lit(0.75) + F.lit(0.25) * (F.col("score") - lo) / (hi - lo)
     )
-    return scored.select("account_id", "feature_id", round_half_up(rel, 4).alias("relevance_score"))
+    return scored.select("account_id", "feature_id", round_decimal_half_up(rel, 4).alias("relevance_score"))
 
 
 # Explanation thresholds, checked in order; the first that holds gives the reason.
@@ -216,11 +216,11 @@ def ranked_recommendations(scored: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("_rank") <= k)
         .select(
             "account_id", F.col("_rank").cast("int").alias("rank"), "feature_id", "score",
-            round_half_up("_rel", 4).alias("relevance_score"),
-            round_half_up("adoption_gap", 4).alias("adoption_gap"),
-            round_half_up("churn_boost", 4).alias("churn_boost"),
-            round_half_up("neighbor_rate", 4).alias("neighbor_rate"),
-            round_half_up("co_adoption", 4).alias("co_adoption"),
+            round_decimal_half_up("_rel", 4).alias("relevance_score"),
+            round_decimal_half_up("adoption_gap", 4).alias("adoption_gap"),
+            round_decimal_half_up("churn_boost", 4).alias("churn_boost"),
+            round_decimal_half_up("neighbor_rate", 4).alias("neighbor_rate"),
+            round_decimal_half_up("co_adoption", 4).alias("co_adoption"),
             "source_feature",
         )
     )

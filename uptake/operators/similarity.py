@@ -255,11 +255,12 @@ def cooccurrence_counts(train: DataFrame, features: DataFrame) -> DataFrame:
         pos = {f: i for i, f in enumerate(names)}
         total = np.zeros((len(names), len(names)), dtype=np.int64)
         for pdf in batches:
-            x = np.zeros((len(pdf), len(names)), dtype=np.int32)
+            # Counts below 2**24 are exact in single precision, whose product is fast.
+            x = np.zeros((len(pdf), len(names)), dtype=np.float32)
             for r, items in enumerate(pdf["_items"]):
                 cols = [pos[i] for i in items if i in pos]
                 x[r, cols] = 1
-            total += x.T.astype(np.int64) @ x.astype(np.int64)
+            total += (x.T @ x).astype(np.int64)
         a, b = np.nonzero(total)
         if len(a):
             yield pd.DataFrame({"feature_a": names[a], "feature_b": names[b], "both": total[a, b]})

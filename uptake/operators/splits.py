@@ -68,9 +68,10 @@ def split_profile(split: DataFrame) -> DataFrame:
 
 
 def hash_cut(ids: DataFrame, salt: str, share: float, first_label: str, rest_label: str,
-             label_col: str, seed: int = 42) -> DataFrame:
-    """Label exactly the first max(1, floor(share * n)) ids, in the order of
-    their seeded hash, with ``first_label`` and the rest with ``rest_label``.
+             label_col: str, seed: int = 42, least: int = 0) -> DataFrame:
+    """Label exactly the first floor(share * n) ids, ``least`` at least, in the
+    order of their seeded hash, with ``first_label`` and the rest with
+    ``rest_label``.
 
     The exact cut needs global positions; they come from range partitions and
     per-partition offsets, so no single task sees all ids.
@@ -78,7 +79,7 @@ def hash_cut(ids: DataFrame, salt: str, share: float, first_label: str, rest_lab
     keyed = ids.select("account_id", uniform_hash(salt, F.col("account_id"), seed).alias("_h"))
     ranked = global_ordinal(keyed, [F.col("_h"), F.col("account_id")], "_pos")
     n = ids.agg(F.count(F.lit(1)).alias("_n"))
-    cut = F.greatest(F.lit(1), F.floor(F.col("_n") * F.lit(share)))
+    cut = F.greatest(F.lit(least), F.floor(F.col("_n") * F.lit(share)))
     return attach_totals(ranked, n).select(
         "account_id",
         F.when(F.col("_pos") < cut, F.lit(first_label)).otherwise(F.lit(rest_label)).alias(label_col),
@@ -88,7 +89,7 @@ def hash_cut(ids: DataFrame, salt: str, share: float, first_label: str, rest_lab
 def ranker_user_split(train: DataFrame, fit_share: float = 0.8, seed: int = 42) -> DataFrame:
     """Accounts with train rows, split into 'fit' and 'validate' reproducibly."""
     ids = train.select("account_id").distinct()
-    return hash_cut(ids, "split", fit_share, "fit", "validate", "role", seed)
+    return hash_cut(ids, "split", fit_share, "fit", "validate", "role", seed, least=1)
 
 
 FIRST_ADOPTION_CTE = """first_adoption AS (

@@ -163,26 +163,19 @@ def ranker_rows(pipe: Pipeline) -> tuple[DataFrame, list[str]]:
     return full.join(roles, "account_id", "left"), rk.input_names(industries, categories)
 
 
-def ranker_training(pipe: Pipeline, out_dir: str, trials: int = 40, seed: int = 42,
-                    round_budget: int | None = None) -> TuningResult:
+def ranker_training(pipe: Pipeline, out_dir: str, trials: int = 40, seed: int = 42) -> TuningResult:
     rows, inputs = ranker_rows(pipe)
-    result = tune(rows, inputs, trials=trials, seed=seed, round_budget=round_budget)
+    result = tune(rows, inputs, trials=trials, seed=seed)
     save_table(result.trials, os.path.join(out_dir, "ranker_trials"))
     result.model.save(pipe.i.spark, os.path.join(out_dir, "ranker"))
     return result
 
 
-# The trial count and search space are the documented defaults; a round budget keeps
-# a tuning run bounded where the caller asks for one.
-TUNING_ROUND_BUDGET = None
-
-
-def ranker_training_job(spark: SparkSession, folder: str, out_dir: str | None = None,
-                        round_budget: int | None = TUNING_ROUND_BUDGET) -> DataFrame:
+def ranker_training_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Ranking stage: tune LambdaRank over 40 trials and refit; returns the trial log."""
     out = _out(spark, "ranking", out_dir)
     pipe = candidate_generation(staged_inputs(spark, folder, out), out)
-    return ranker_training(pipe, out, round_budget=round_budget).trials
+    return ranker_training(pipe, out).trials
 
 
 def default_ranker(pipe: Pipeline, params: lr.RankerParams = lr.RankerParams()) -> lr.LambdaRankModel:
@@ -257,9 +250,9 @@ BACKTEST_CUTOFFS = (dt.date(2024, 6, 30), dt.date(2024, 9, 30), dt.date(2024, 12
 
 
 def rolling_backtest(spark: SparkSession, folder: str, cutoffs=BACKTEST_CUTOFFS, out_dir: str | None = None,
-                     als_params: als_model.AlsParams = als_model.AlsParams(rank=32, iterations=15),
-                     hybrid_params: hybrid_model.HybridParams = hybrid_model.HybridParams(dim=32, epochs=10),
-                     ranker_params: lr.RankerParams = lr.RankerParams(num_rounds=30)) -> DataFrame:
+                     als_params: als_model.AlsParams = als_model.AlsParams(),
+                     hybrid_params: hybrid_model.HybridParams = hybrid_model.HybridParams(),
+                     ranker_params: lr.RankerParams = lr.RankerParams()) -> DataFrame:
     """Split, retrieval, ranking and evaluation as of each cut-off, with usage
     after the cut-off invisible; one report row per cut-off and metric."""
     out = _out(spark, "backtest", out_dir)
@@ -280,9 +273,9 @@ def rolling_backtest(spark: SparkSession, folder: str, cutoffs=BACKTEST_CUTOFFS,
 
 
 def model_bundle_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None,
-                           als_params: als_model.AlsParams = als_model.AlsParams(rank=32, iterations=15),
-                           hybrid_params: hybrid_model.HybridParams = hybrid_model.HybridParams(dim=32, epochs=10),
-                           ranker_params: lr.RankerParams = lr.RankerParams(num_rounds=30)) -> DataFrame:
+                           als_params: als_model.AlsParams = als_model.AlsParams(),
+                           hybrid_params: hybrid_model.HybridParams = hybrid_model.HybridParams(),
+                           ranker_params: lr.RankerParams = lr.RankerParams()) -> DataFrame:
     """Fit, save one bundle, reload it and score the pool with both; returns
     (account_id, feature_id, score, reloaded_score)."""
     out = _out(spark, "bundle", out_dir)
