@@ -31,7 +31,7 @@ from uptake.llm.text_arrays import pieces, span_hashes, text_bytes
 from uptake.session import ship_package
 
 BLOCK = 256
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 
 LETTER, NUMBER, OTHER, SPACES, LAST_SPACE, LAST_BREAK, SHORT_SUFFIX, LONG_SUFFIX = range(8)
 # White_Space code points of Unicode.
@@ -202,6 +202,17 @@ class PairMerger:
         return out
 
 
+# What this worker last encoded with: the vocabulary, its merger and known words.
+_in_use: list = [None, None, {}]
+
+
+def _prepared(ranks: dict[bytes, int]) -> tuple[PairMerger, dict[bytes, list[int]]]:
+    """The merger and known words of a vocabulary, kept from task to task."""
+    if _in_use[0] is not ranks:
+        _in_use[:] = [ranks, PairMerger(ranks), {}]
+    return _in_use[1], _in_use[2]
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks of a .tiktoken file: a base64 token and its rank on each line."""
     with open(path, "rb") as lines:
@@ -219,7 +230,7 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_col: str = "d
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger, known = PairMerger(shared.value), {}
+        merger, known = _prepared(shared.value)
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             for lo, hi in pieces(offsets):

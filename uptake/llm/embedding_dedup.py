@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,7 +106,7 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each class with its bucket in every table; a bucket has one label and length."""
     powers = 1 << np.arange(BITS)
     for batch in batches:
-        lengths = pa.compute.list_value_length(batch.column(2)).to_numpy()
+        lengths = batch.column(2).value_lengths().to_numpy()
         for size in np.unique(lengths):
             part = batch.filter(pa.array(lengths == size))
             planes = np.random.default_rng(int(size)).standard_normal((int(size), TABLES * BITS))
