@@ -1,8 +1,9 @@
-"""Removal of repeated passages by hashing lines and the sentences in them.
+"""Removal of repeated passages by hashing lines and stretches of them.
 
-1. Each line is cut into units after sentence marks and, for long stretches
-   without one, after one word in sixteen that its hash picks; the same words
-   are thus cut alike wherever they stand. A unit's digest covers
+1. Each line is cut into units of at most eight words: of any eight words in a
+   row, a unit ends after the one of lowest hash. The same words are thus cut
+   alike wherever they stand, but for a few at a passage's ends, and a repeated
+   passage of 51 words or more always shares at least 20 in whole units. A unit's digest covers
    its words, with A-Z as a-z and without the white space, so that a passage is
    found again inside another line or with other spacing.
 2. Digests are grouped over all documents. The earliest occurrence, by doc_id
@@ -25,11 +26,9 @@ from uptake.llm.text_arrays import mix, pieces, text_bytes, word_starts_and_hash
 from uptake.session import cut_lineage, ship_package
 
 LEAST_WORDS = 20
-CUT_WORDS = 16
+UNIT_WORDS = 8
 
 _UNITS = "doc_id bigint, digests array<bigint>, words array<int>, starts array<int>, ends array<int>"
-_ENDS_SENTENCE = np.zeros(256, dtype=bool)
-_ENDS_SENTENCE[[ord("."), ord("!"), ord("?")]] = True
 
 
 def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -78,6 +77,21 @@ def without_passages(documents: DataFrame, passages: DataFrame, id_col: str = "d
         *documents.columns)
 
 
+def _lowest_in_reach(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which words have the lowest hash of some UNIT_WORDS words in a row of
+    their text; the last one on ties."""
+    picked, count = np.zeros(len(hashes), dtype=bool), len(hashes) - UNIT_WORDS + 1
+    if count > 0:
+        lowest, place = hashes[:count], np.arange(count)
+        for ahead in range(1, UNIT_WORDS):
+            other = hashes[ahead:ahead + count]
+            place = np.where(other <= lowest, np.arange(ahead, ahead + count), place)
+            lowest = np.minimum(other, lowest)
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        picked[place[text[:count] == text[UNIT_WORDS - 1:]]] = True
+    return picked
+
+
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The units of each text: digest, number of words, start and end."""
     for batch in batches:
@@ -85,8 +99,8 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lo, hi in pieces(offsets):
             part, at = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
             starts, ends, hashes, first = word_starts_and_hashes(part, at)
-            # A word ends its unit at a sentence mark, by its hash, before a line break or as the text's last.
-            closes = _ENDS_SENTENCE[part[ends - 1]] | (hashes % np.uint64(CUT_WORDS) == 0)
+            # A word ends its unit by its hash, before a line break or as the text's last.
+            closes = _lowest_in_reach(hashes, first)
             lines = np.cumsum(part == 10)
             closes[:-1] |= lines[starts[1:]] != lines[starts[:-1]]
             closes[first[1:][first[1:] > first[:-1]] - 1] = True
