@@ -1,11 +1,11 @@
 """Removal of repeated passages by hashing lines and stretches of them.
 
-1. Each line is cut into units of at most eight words: of any eight words in a
-   row, a unit ends after the one of lowest hash. The same words are thus cut
-   alike wherever they stand, but for a few at a passage's ends, and a repeated
-   passage of 51 words or more always shares at least 20 in whole units. A unit's digest covers
-   its words, with A-Z as a-z and without the white space, so that a passage is
-   found again inside another line or with other spacing.
+1. Each line is cut into units after sentence marks and, of any eight words in
+   a row, after the one of lowest hash. The same words are thus cut alike
+   wherever they stand, but for a few at a passage's ends, and a repeated passage
+   of 51 words or more always shares at least 20 in whole units. A unit's digest
+   covers its words, with A-Z as a-z and without the white space, so that a
+   passage is found again inside another line or with other spacing.
 2. Digests are grouped over all documents. The earliest occurrence, by doc_id
    and position, stays.
 3. Later occurrences that follow each other in a document form a passage. It
@@ -29,6 +29,8 @@ LEAST_WORDS = 20
 UNIT_WORDS = 8
 
 _UNITS = "doc_id bigint, digests array<bigint>, words array<int>, starts array<int>, ends array<int>"
+_ENDS_SENTENCE = np.zeros(256, dtype=bool)
+_ENDS_SENTENCE[[ord("."), ord("!"), ord("?")]] = True
 
 
 def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -99,8 +101,8 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lo, hi in pieces(offsets):
             part, at = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
             starts, ends, hashes, first = word_starts_and_hashes(part, at)
-            # A word ends its unit by its hash, before a line break or as the text's last.
-            closes = _lowest_in_reach(hashes, first)
+            # A word ends its unit at a sentence mark, by its hash, before a line break or as the text's last.
+            closes = _ENDS_SENTENCE[part[ends - 1]] | _lowest_in_reach(hashes, first)
             lines = np.cumsum(part == 10)
             closes[:-1] |= lines[starts[1:]] != lines[starts[:-1]]
             closes[first[1:][first[1:] > first[:-1]] - 1] = True
