@@ -12,9 +12,9 @@ when their sets have a Jaccard similarity of 0.75 or more.
 3. A list isn't expanded into all its pairs. Its most central members, those
    whose retained values the most documents share, lead it, and each member is
    compared with them; up to 17 members that is every pair. In a large group of
-   copies the leaders are the texts with the fewest edits. A copy too far from
-   all of them can only be close to one that shares its own edits, and these
-   rarer values have lists of their own.
+   copies this connects nearly all of them. The strays, which are then still
+   outside the largest component of a list, are compared with all its members
+   of other components, so no link that would join two components is lost.
 4. The union of two sketches estimates the similarity. Pairs whose estimate is
    far too low go; the others are verified on the full shingle sets, first the
    best pair of each class, then those that are still in different components.
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.llm.components import connected_components
@@ -76,18 +76,25 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id",
 
 def _linked_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """Verified links (a, b) between classes that connect all near duplicates."""
-    postings = _rare_postings(classes)
+    postings = cut_lineage(_rare_postings(classes))
     pairs = cut_lineage(_estimated(_led_pairs(postings), classes))
-    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sources = cut_lineage(
-        classes.join(named, "set_id").select("set_id", "doc_id").join(texts, "doc_id")
-        .select("set_id", "text")
-        .mapInArrow(_own_texts, "set_id bigint, text string").dropDuplicates(["set_id"]))
+    sources = _sources(pairs, classes, texts)
     best = pairs.withColumn("place", F.row_number().over(
         Window.partitionBy("b").orderBy(F.desc("estimate"), "a"))).where("place = 1")
     links = cut_lineage(_verified(best, sources))
     rest = _apart(pairs, connected_components(links))
-    return links.unionByName(_verified(rest, sources))
+    links = cut_lineage(links.unionByName(_verified(rest, sources)))
+    strays = cut_lineage(_estimated(_stray_pairs(postings, connected_components(links)), classes))
+    return links.unionByName(_verified(strays, _sources(strays, classes, texts)))
+
+
+def _sources(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """One text (set_id, text) of each class that the pairs name."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    return cut_lineage(
+        classes.join(named, "set_id").select("set_id", "doc_id").join(texts, "doc_id")
+        .select("set_id", "text")
+        .mapInArrow(_own_texts, "set_id bigint, text string").dropDuplicates(["set_id"]))
 
 
 def _rare_postings(classes: DataFrame) -> DataFrame:
@@ -112,12 +119,32 @@ def _led_pairs(postings: DataFrame) -> DataFrame:
     by_centre = Window.partitionBy("value").orderBy(F.desc("centre"), "set_id")
     leaders = postings.withColumn("lead", F.row_number().over(by_centre)).where(
         F.col("lead") <= LEADERS).select("value", F.col("set_id").alias("leader"), F.col("n").alias("leader_n"))
-    return (
-        postings.join(leaders, "value").where(
-            (F.col("set_id") != F.col("leader"))
-            & (F.least("n", "leader_n") * LINK_DENOMINATOR >= F.greatest("n", "leader_n") * LINK_NUMERATOR))
-        .select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
-    )
+    return postings.join(leaders, "value").where(
+        (F.col("set_id") != F.col("leader")) & _sizes_allow("n", "leader_n")).select(
+        F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
+
+
+def _sizes_allow(one: str, two: str) -> Column:
+    """Whether sets of these sizes can be similar enough for a link."""
+    return F.least(one, two) * LINK_DENOMINATOR >= F.greatest(one, two) * LINK_NUMERATOR
+
+
+def _stray_pairs(postings: DataFrame, components: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of different components in the lists that leaders
+    didn't cover in full; one of each pair is outside the list's largest component."""
+    placed = postings.join(components, F.col("set_id") == F.col("node"), "left").select(
+        "value", "set_id", "n", F.coalesce("component_id", "set_id").alias("component"))
+    largest = (
+        placed.groupBy("value", "component").agg(F.count("*").alias("members"))
+        .groupBy("value").agg(F.sum("members").alias("length"), F.count("*").alias("components"),
+                              F.max_by("component", F.struct("members", "component")).alias("largest"))
+        .where((F.col("length") > LEADERS + 1) & (F.col("components") > 1)).select("value", "largest"))
+    members = placed.join(largest, "value")
+    strays = members.where("component <> largest").select(
+        "value", F.col("set_id").alias("stray"), F.col("n").alias("stray_n"), F.col("component").alias("apart"))
+    return members.join(strays, "value").where(
+        (F.col("component") != F.col("apart")) & _sizes_allow("n", "stray_n")).select(
+        F.least("set_id", "stray").alias("a"), F.greatest("set_id", "stray").alias("b")).distinct()
 
 
 def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
