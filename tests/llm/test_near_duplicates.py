@@ -63,6 +63,28 @@ def test_document_groups_equal_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_copies_far_from_the_central_texts_join_their_group(spark):
+    """Made-up copies of one text: many with few edits in its first half, and a
+    chain that leads away from them step by step."""
+    draw = random.Random(11)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(60):
+        copy = list(base)
+        copy[draw.randrange(60)] = f"x{draw.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    for step in range(1, 9):
+        texts.append(" ".join(base[:120 - 12 * step] + [f"y{i}" for i in range(12 * step)]))
+    sets = [shingles(t) for t in texts]
+    expected = components(len(texts), lambda i, j: 4 * len(sets[i] & sets[j]) >= 3 * len(sets[i] | sets[j]))
+    smallest = {}
+    for i, top in enumerate(expected):
+        smallest.setdefault(top, i)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(table).collect()}
+    assert got == {i: smallest[top] for i, top in enumerate(expected)}
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     centres = draw.standard_normal((8, 12))
@@ -113,6 +135,18 @@ def test_repeated_passage_is_cut_once(spark):
     assert left == dict(rows) | {2: "Ünder way, and on. \nAnother end."}
 
 
+def test_repeated_passage_without_sentence_marks_is_always_found(spark):
+    """Passages of 51 words amid other words, all made up."""
+    draw = random.Random(3)
+    some = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    rows = []
+    for i in range(0, 400, 2):
+        passage = some(51)
+        rows += [(i, f"{some(20)} {passage} {some(20)}"), (i + 1, f"{some(9)} {passage} {some(30)}")]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.first_doc_id) for r in found) == [(i + 1, i) for i in range(0, 400, 2)]
+
+
 @pytest.mark.parametrize("operator, schema", [
     (near_duplicate_groups, DOCUMENTS), (repeated_passages, DOCUMENTS),
     (near_duplicate_vectors, "vec_id bigint, embedding array<float>, label int"),
