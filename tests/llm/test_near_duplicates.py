@@ -147,6 +147,21 @@ def test_repeated_passage_without_sentence_marks_is_always_found(spark):
     assert sorted((r.doc_id, r.first_doc_id) for r in found) == [(i + 1, i) for i in range(0, 400, 2)]
 
 
+@pytest.mark.parametrize("width", [5, 10, 13])
+def test_repeated_passage_wrapped_at_other_places_is_found(spark, width):
+    """Passages of 60 words, made up, on one line and in lines of two widths."""
+    draw = random.Random(width)
+    some = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    wrap = lambda words, n: "\n".join(" ".join(words[i:i + n]) for i in range(0, len(words), n))
+    rows = []
+    for i in range(0, 300, 3):
+        passage = some(60)
+        rows += [(i, " ".join(some(20) + passage + some(20))), (i + 1, wrap(some(9) + passage + some(30), width)),
+                 (i + 2, wrap(some(4) + passage + some(8), width + 4))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.doc_id for r in found) == [i + k for i in range(0, 300, 3) for k in (1, 2)]
+
+
 @pytest.mark.parametrize("operator, schema", [
     (near_duplicate_groups, DOCUMENTS), (repeated_passages, DOCUMENTS),
     (near_duplicate_vectors, "vec_id bigint, embedding array<float>, label int"),

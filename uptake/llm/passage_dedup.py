@@ -1,14 +1,16 @@
-"""Removal of repeated passages by hashing lines and stretches of them.
+"""Removal of repeated passages by hashing stretches of their words.
 
-1. Each line is cut into units after sentence marks and, of any eight words in
+1. Each text is cut into units after sentence marks and, of any eight words in
    a row, after the one of lowest hash. The same words are thus cut alike
    wherever they stand, but for a few at a passage's ends, and a repeated passage
    of 51 words or more always shares at least 20 in whole units. A unit's digest
    covers its words, with A-Z as a-z and without the white space, so that a
-   passage is found again inside another line or with other spacing.
+   passage is found again inside another line, with other spacing or wrapped at
+   other places. A unit that runs over line breaks also counts by its parts in
+   each line, so that a passage may begin or end with a line.
 2. Digests are grouped over all documents. The earliest occurrence, by doc_id
    and position, stays.
-3. Later occurrences that follow each other in a document form a passage. It
+3. Later occurrences that touch or overlap in a document form a passage. It
    goes when it has enough words; a short phrase that happens to recur stays.
    Offsets refer to the original text.
 """
@@ -28,7 +30,7 @@ from uptake.session import cut_lineage, ship_package
 LEAST_WORDS = 20
 UNIT_WORDS = 8
 
-_UNITS = "doc_id bigint, digests array<bigint>, words array<int>, starts array<int>, ends array<int>"
+_UNITS = "doc_id bigint, digests array<bigint>, begins array<int>, words array<int>, starts array<int>, ends array<int>"
 _ENDS_SENTENCE = np.zeros(256, dtype=bool)
 _ENDS_SENTENCE[[ord("."), ord("!"), ord("?")]] = True
 
@@ -46,19 +48,23 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     texts = cut_lineage(
         documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
         .mapInArrow(_units, _UNITS)).withColumn("row", F.monotonically_increasing_id())
-    units = texts.select("doc_id", "row", F.posexplode(
-        F.arrays_zip("digests", "words", "starts", "ends")).alias("unit", "of")).select(
-        F.struct("doc_id", "row", "unit").alias("at"), "of.*")
+    units = texts.select("doc_id", "row", F.explode(
+        F.arrays_zip("digests", "begins", "words", "starts", "ends")).alias("of")).select(
+        F.struct("doc_id", "row", F.col("of.begins").alias("word")).alias("at"), "of.*").drop("begins")
     firsts = units.groupBy("digests").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
     later = units.join(firsts.drop("n"), "digests").where("at > first").select(
-        "at.*", "words", "starts", "ends", F.col("first.doc_id").alias("first_doc_id"))
-    in_text = Window.partitionBy("row").orderBy("unit")
+        "at.*", (F.col("at.word") + F.col("words")).alias("end_word"), "starts", "ends",
+        F.col("first.doc_id").alias("first_doc_id"))
+    in_text = Window.partitionBy("row").orderBy("word", "end_word").rowsBetween(Window.unboundedPreceding, -1)
+    to_here = Window.partitionBy("row").orderBy("word", "end_word").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        later.withColumn("run", F.col("unit") - F.row_number().over(in_text))
+        later.withColumn("apart", F.coalesce(F.col("word") > F.max("end_word").over(in_text), F.lit(True)).cast("int"))
+        .withColumn("run", F.sum("apart").over(to_here))
         .groupBy("row", "run").agg(
             F.any_value("doc_id").alias("doc_id"), F.min("starts").alias("passage_start"),
-            F.max("ends").alias("passage_end"), F.sum("words").alias("n_words"),
-            F.min_by("first_doc_id", "unit").alias("first_doc_id"))
+            F.max("ends").alias("passage_end"),
+            (F.max("end_word") - F.min("word")).cast("bigint").alias("n_words"),
+            F.min_by("first_doc_id", F.struct("word", "end_word")).alias("first_doc_id"))
         .where(F.col("n_words") >= least_words).drop("row", "run")
     )
 
@@ -94,30 +100,45 @@ def _lowest_in_reach(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return picked
 
 
+def _digests(hashes: np.ndarray, begin: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Digest of each unit, given by its first word and its number of words."""
+    if not len(begin):
+        return hashes[:0]
+    at = np.cumsum(words) - words
+    place = np.arange(at[-1] + words[-1]) - np.repeat(at, words)
+    return mix(np.add.reduceat(mix(hashes[np.repeat(begin, words) + place] + place.astype(np.uint64)), at))
+
+
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The units of each text: digest, number of words, start and end."""
+    """The units of each text: digest, first word, number of words, start and end."""
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
         for lo, hi in pieces(offsets):
             part, at = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
             starts, ends, hashes, first = word_starts_and_hashes(part, at)
-            # A word ends its unit at a sentence mark, by its hash, before a line break or as the text's last.
+            # A word ends its unit at a sentence mark, by its hash or as the text's last.
             closes = _ENDS_SENTENCE[part[ends - 1]] | _lowest_in_reach(hashes, first)
-            lines = np.cumsum(part == 10)
-            closes[:-1] |= lines[starts[1:]] != lines[starts[:-1]]
             closes[first[1:][first[1:] > first[:-1]] - 1] = True
-            last = np.flatnonzero(closes)
-            begin = np.concatenate(([0], last[:-1] + 1)) if len(last) else last
+            lines = np.cumsum(part == 10)
+            breaks = np.zeros(len(starts), dtype=bool)
+            breaks[:-1] = lines[starts[1:]] != lines[starts[:-1]]
+            over = np.flatnonzero(closes)
+            last = np.flatnonzero(closes | breaks)
+            begin, begin_over = (np.concatenate(([0], x[:-1] + 1)) if len(x) else x for x in (last, over))
+            # Besides the parts in each line, the whole units that run over line breaks.
+            wrapped = np.searchsorted(last, over) > np.searchsorted(last, begin_over)
+            begin, last = np.concatenate((begin, begin_over[wrapped])), np.concatenate((last, over[wrapped]))
             words = last - begin + 1
-            place = np.arange(len(starts)) - np.repeat(begin, words)
-            digests = mix(np.add.reduceat(mix(hashes + place.astype(np.uint64)), begin)) if len(last) else hashes
+            digests = _digests(hashes, begin, words)
+            order = np.argsort(begin, kind="stable")
+            digests, begin, last, words = (x[order] for x in (digests, begin, last, words))
             # Characters before each byte: continuation bytes of UTF-8 don't count.
             chars = np.concatenate(([0], np.cumsum((part & 0xC0) != 0x80)))
             text = np.searchsorted(at, starts[begin], "right") - 1
-            lists = pa.array(np.searchsorted(last, first).astype(np.int32))
-            columns = [digests.view(np.int64), words.astype(np.int32),
+            lists = pa.array(np.searchsorted(begin, first).astype(np.int32))
+            columns = [digests.view(np.int64), (begin - first[text]).astype(np.int32), words.astype(np.int32),
                        (chars[starts[begin]] - chars[at[text]]).astype(np.int32),
                        (chars[ends[last]] - chars[at[text]]).astype(np.int32)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(lo, hi - lo), *(pa.ListArray.from_arrays(lists, pa.array(c)) for c in columns)],
-                names=["doc_id", "digests", "words", "starts", "ends"])
+                names=["doc_id", "digests", "begins", "words", "starts", "ends"])
