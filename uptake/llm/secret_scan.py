@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from uptake.llm.binned_trees import Binned, Trees
 from uptake.llm.text_arrays import pieces, text_bytes
-from uptake.session import ship_package
+from uptake.session import cut_lineage, ship_package
 
 LEAST_LENGTH = 12
-SAMPLE_TEXTS = 20_000
+# Findings of each label that the forest learns from.
+SAMPLE_FINDINGS = 20_000
 TREES, DEPTH = 40, 5
 SECRET_FROM = 0.5
 
@@ -111,10 +112,11 @@ def seed_labels(value: str, before: str) -> int | None:
     return 1 if named and _RANDOM_VALUE.fullmatch(value) else None
 
 
-def seeded_findings(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source",
-                    rows: int = SAMPLE_TEXTS) -> DataFrame:
-    """Labelled findings (value, before, path, label) of a bounded sample of the
-    documents with candidates, those whose ids hash lowest."""
+def seeded_findings(documents: DataFrame, text_col: str = "text", path_col: str = "source",
+                    rows: int = SAMPLE_FINDINGS) -> DataFrame:
+    """Labelled findings (value, before, path, label) of all documents, at most
+    ``rows`` distinct ones of each label, those that hash lowest. Secrets are rare
+    beside harmless strings, so each label has a sample of its own."""
     ship_package(documents.sparkSession)
     kind = "array<struct<value:string,before:string,label:int>>"
 
@@ -123,17 +125,20 @@ def seeded_findings(documents: DataFrame, id_col: str = "doc_id", text_col: str
                           if (label := seed_labels(v, b)) is not None] for one in candidates(texts)],
                         pa.list_(pa.struct([("value", pa.string()), ("before", pa.string()), ("label", pa.int32())])))
 
-    return (
-        documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"),
-                         F.arrow_udf(found, kind)(text_col).alias("found"))
-        .where(F.size("found") > 0).orderBy(F.xxhash64("id"), "id", "found").limit(rows)
-        .select("path", F.explode("found").alias("of")).select("of.value", "of.before", "path", "of.label"))
+    findings = cut_lineage(
+        documents.select(F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"),
+                         F.explode(F.arrow_udf(found, kind)(text_col)).alias("of"))
+        .select("of.value", "of.before", "path", "of.label").distinct())
+    order = [F.xxhash64("value", "before", "path"), "value", "before", "path"]
+    harmless, secret = (findings.where(F.col("label") == label).orderBy(*order).limit(rows) for label in (0, 1))
+    return harmless.unionByName(secret)
 
 
 def train_secret_forest(findings: DataFrame, dictionary: frozenset[str] = frozenset(), seed: int = 42) -> SecretForest:
     """Grow the forest on a bounded table of labelled findings.
 
-    Each tree sees a bootstrap sample and a third of the columns or more. With
+    Each tree sees a bootstrap sample of each label, both of equal weight however
+    rare secrets are, and a third of the columns or more. With
     labels of one kind only, every candidate scores as that label; without any,
     every candidate counts as a secret.
     """
@@ -144,8 +149,10 @@ def train_secret_forest(findings: DataFrame, dictionary: frozenset[str] = frozen
         return SecretForest(Trees.empty(TREES, DEPTH, TREES * float(labels[0] if len(labels) else 1)), dictionary)
     table = np.array([describe(v, b, p, dictionary) for v, b, p in zip(rows["value"], rows["before"], rows["path"])])
     trees, draw, binned = Trees.empty(TREES, DEPTH, 0.0), np.random.default_rng(seed), Binned.of(table)
+    kinds = [np.flatnonzero(labels == label) for label in (0, 1)]
     for tree in range(TREES):
-        weight = np.bincount(draw.integers(len(table), size=len(table)), minlength=len(table)).astype(float)
+        weight = sum(np.bincount(draw.choice(kind, len(kind)), minlength=len(table)) * (len(table) / 2 / len(kind))
+                     for kind in kinds)
         columns = draw.permutation(table.shape[1])[:5]
         trees.grow(tree, binned, weight * labels, weight, 1e-6, columns)
     return SecretForest(trees, dictionary)
