@@ -14,7 +14,7 @@ from uptake.llm.byte_bpe import encode_texts
 from uptake.llm.minhash_dedup import near_duplicate_groups
 from uptake.llm.quality_trees import ACCEPTED, labelled_sample, quality_score, train_quality
 from uptake.llm.queries import byte_bpe_ranks
-from uptake.llm.secret_scan import secrets_in, seeded_findings, train_secret_forest, without_secrets
+from uptake.llm.secret_scan import common_words, secrets_in, seeded_findings, train_secret_forest, without_secrets
 from uptake.llm.source_mixing import mix_sources
 from uptake.session import scratch_path
 
@@ -35,7 +35,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts; all documents stay."""
-    forest = train_secret_forest(seeded_findings(docs))
+    words = common_words(docs)
+    forest = train_secret_forest(seeded_findings(docs, dictionary=words), words)
     found = docs.withColumn("_found", secrets_in(forest, F.col("text"), F.col("source")))
     return found.withColumn("text", without_secrets(F.col("text"), F.col("_found"))).withColumn(
         "n_chars", F.when(F.size("_found") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))).select(

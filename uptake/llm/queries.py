@@ -18,7 +18,7 @@ from uptake.llm.embedding_dedup import near_duplicate_vectors
 from uptake.llm.minhash_dedup import near_duplicate_groups
 from uptake.llm.passage_dedup import repeated_passages
 from uptake.llm.quality_trees import ACCEPTED, labelled_sample, quality_score, train_quality
-from uptake.llm.secret_scan import secrets_in, seeded_findings, train_secret_forest
+from uptake.llm.secret_scan import common_words, secrets_in, seeded_findings, train_secret_forest
 from uptake.llm.source_mixing import mix_sources
 from uptake.llm.toxicity import SAMPLE_ROWS as TOXICITY_ROWS
 from uptake.llm.toxicity import toxicity_score, train_toxicity
@@ -100,6 +100,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Each secret found in the documents, with its place and score."""
     documents = _table(spark, folder, "documents")
-    forest = train_secret_forest(seeded_findings(documents))
+    words = common_words(documents)
+    forest = train_secret_forest(seeded_findings(documents, dictionary=words), words)
     return documents.select("doc_id", F.explode(secrets_in(forest, F.col("text"), F.col("source"))).alias("found")).select(
         "doc_id", "found.*")

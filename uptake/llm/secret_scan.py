@@ -1,13 +1,14 @@
 """Secret scan: a random forest tells credentials from strings that look alike.
 
 Candidates are long runs of characters that credentials consist of, with a digit
-among them. Each has its length, its transitions between kinds of characters,
+among them, strings of a provider's format, and whatever is assigned to the name
+of a credential. Each has its length, its transitions between kinds of characters,
 the share that dictionary words cover, hints in its path and its neighbouring
 words. The forest learns from labelled findings and removes false positives.
 
 Where no one has labelled findings yet, ``seed_labels`` labels the candidates of
 a sample: formats that a provider defines, and assignments of random values, are
-secrets; addresses, numbers and plain words are not. The format itself is no
+secrets; addresses, numbers and dictionary words are not. The format itself is no
 input of the forest.
 """
 
@@ -31,6 +32,8 @@ LEAST_LENGTH = 12
 SAMPLE_FINDINGS = 20_000
 TREES, DEPTH = 40, 5
 SECRET_FROM = 0.5
+# The dictionary holds the most frequent words of the documents.
+DICTIONARY_WORDS, LEAST_COUNT = 50_000, 3
 
 FINDINGS = "array<struct<start:int,end:int,secret:string,score:double>>"
 # Words beside a value, and in a path, that speak for or against a credential.
@@ -43,7 +46,27 @@ _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[48:58] = True
 _KNOWN_FORMATS = re.compile(r"(AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[baprs]-[A-Za-z0-9-]{10,}")
 _RANDOM_VALUE = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_-]{16,}")
-_ADDRESS = re.compile(r"[^@]*@[^@]*|[0-9.+/-]+|[A-Za-z]+([._/-][A-Za-z]+)*[0-9]{0,2}")
+_ADDRESS = re.compile(r"[^@]*@[^@]*|[0-9.+/-]+")
+_PLAIN = re.compile(r"[A-Za-z]+([._/-][A-Za-z]+)*[0-9]{0,2}")
+_ASSIGNS = re.compile(r"(\w+)[\"']?\s*[=:][=:\s\"']*$")
+_VALUE = re.compile(rb"[=: \t]*[\"']?([^\s\"',;<>(){}\[\]&]+)")
+
+
+def _named(before: str) -> bool:
+    """Whether the text before a value assigns it to the name of a credential."""
+    assigned = _ASSIGNS.search(before)
+    return assigned is not None and any(n in assigned[1].lower() for n in NAMING)
+
+
+def _assigned_values(part: np.ndarray, at: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each value that is assigned to the name of a credential."""
+    marks = np.flatnonzero((part == ord("=")) | (part == ord(":")))
+    text, whole, spans = np.searchsorted(at, marks, "right") - 1, part.tobytes(), [(0, 0)]
+    for mark, begin, end in zip(marks.tolist(), at[text].tolist(), at[text + 1].tolist()):
+        if mark >= spans[-1][1] and _named(whole[max(begin, mark - 40):mark + 1].decode(errors="ignore")):
+            if value := _VALUE.match(whole, mark + 1, end):
+                spans.append(value.span(1))
+    return spans[1:]
 
 
 def candidates(column: pa.Array) -> Iterator[list[tuple[int, int, str, str]]]:
@@ -61,7 +84,17 @@ def candidates(column: pa.Array) -> Iterator[list[tuple[int, int, str, str]]]:
         ends = np.sort(np.concatenate((np.flatnonzero(change == -1), joined)))
         digits = np.concatenate(([0], np.cumsum(_DIGIT[part])))
         long_ = (ends - starts >= LEAST_LENGTH) & (digits[ends] > digits[starts])
+        # Formats of providers need no digit: keys of AWS, GitHub and Slack.
+        first = np.flatnonzero(~long_ & (ends - starts >= 15))
+        first = first[np.isin(part[starts[first]], list(b"Agx")) & np.isin(part[starts[first] + 1], list(b"KSho"))]
+        long_[[k for k in first.tolist() if _KNOWN_FORMATS.match(part[starts[k]:ends[k]].tobytes().decode())]] = True
         starts, ends = starts[long_], ends[long_]
+        if assigned := _assigned_values(part, at):
+            begin, end = np.array(assigned).T
+            inside_one = np.searchsorted(begin, ends, "left") > np.searchsorted(end, starts, "right")
+            starts, ends = np.concatenate((starts[~inside_one], begin)), np.concatenate((ends[~inside_one], end))
+            order = np.argsort(starts)
+            starts, ends = starts[order], ends[order]
         chars = np.concatenate(([0], np.cumsum((part & 0xC0) != 0x80)))
         text = np.searchsorted(at, starts, "right") - 1
         found: list[list[tuple[int, int, str, str]]] = [[] for _ in range(hi - lo)]
@@ -90,7 +123,7 @@ def describe(value: str, before: str, path: str, dictionary: frozenset[str]) ->
     """What the forest knows of a candidate."""
     kinds = [0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in value]
     changes = [(a, b) for a, b in zip(kinds, kinds[1:]) if a != b]
-    pairs, covered, i = len(value) - 1, 0, 0
+    pairs, covered, i = max(1, len(value) - 1), 0, 0
     while i < len(value):  # the longest word from each place on
         size = next((n for n in range(min(12, len(value) - i), 3, -1) if value[i:i + n].lower() in dictionary), 0)
         covered, i = covered + size, i + max(1, size)
@@ -101,19 +134,32 @@ def describe(value: str, before: str, path: str, dictionary: frozenset[str]) ->
             float(any(p in path.lower() for p in HARMLESS_PATHS)), float(path.count("/"))]
 
 
-def seed_labels(value: str, before: str) -> int | None:
+def seed_labels(value: str, before: str, dictionary: frozenset[str] = frozenset()) -> int | None:
     """1 for a certain secret, 0 for a certain other string, else None."""
     if _KNOWN_FORMATS.fullmatch(value):
         return 1
     if _ADDRESS.fullmatch(value):
         return 0
-    assigned = re.search(r"(\w+)[\"']?\s*[=:]\s*[\"']?$", before)
-    named = assigned and any(n in assigned[1].lower() for n in NAMING)
-    return 1 if named and _RANDOM_VALUE.fullmatch(value) else None
+    if not _named(before):
+        return 0 if _PLAIN.fullmatch(value) else None
+    if all(word in dictionary for word in re.findall("[a-z]+", value.lower())):
+        return 0
+    # Without a dictionary, a word may be anything.
+    return 1 if _RANDOM_VALUE.fullmatch(value) or (dictionary and len(value) >= 6) else None
+
+
+def common_words(documents: DataFrame, text_col: str = "text") -> frozenset[str]:
+    """The most frequent words of A-Z in all documents, in lower case. What
+    follows a colon or an equals sign may be a password and doesn't count."""
+    apart = r"""[=:]\s*\S+|[\s,;!?.()"']+"""
+    words = documents.select(F.explode(F.split(F.lower(text_col), apart)).alias("word")).where(
+        F.col("word").rlike("^[a-z]{1,30}$")).groupBy("word").agg(F.count("*").alias("n"))
+    rows = words.where(F.col("n") >= LEAST_COUNT).orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).collect()
+    return frozenset(row["word"] for row in rows)
 
 
 def seeded_findings(documents: DataFrame, text_col: str = "text", path_col: str = "source",
-                    rows: int = SAMPLE_FINDINGS) -> DataFrame:
+                    rows: int = SAMPLE_FINDINGS, dictionary: frozenset[str] = frozenset()) -> DataFrame:
     """Labelled findings (value, before, path, label) of all documents, at most
     ``rows`` distinct ones of each label, those that hash lowest. Secrets are rare
     beside harmless strings, so each label has a sample of its own."""
@@ -122,7 +168,7 @@ def seeded_findings(documents: DataFrame, text_col: str = "text", path_col: str
 
     def found(texts: pa.Array) -> pa.Array:
         return pa.array([[{"value": v, "before": b, "label": label} for _, _, v, b in one
-                          if (label := seed_labels(v, b)) is not None] for one in candidates(texts)],
+                          if (label := seed_labels(v, b, dictionary)) is not None] for one in candidates(texts)],
                         pa.list_(pa.struct([("value", pa.string()), ("before", pa.string()), ("label", pa.int32())])))
 
     findings = cut_lineage(
