@@ -19,6 +19,14 @@ from uptake.llm.source_mixing import mix_sources
 from uptake.session import scratch_path
 
 
+def _with_row_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a unique number (_row) each, written so that it stays
+    the same; a doc_id may be null or occur with several texts."""
+    path = scratch_path(spark, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -27,10 +35,13 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates; of rows that
-    share its doc_id, one stays."""
-    gone = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document of lowest doc_id of each group of near duplicates; of
+    repeated rows one stays."""
+    rows = _with_row_ids(spark, docs)
+    groups = near_duplicate_groups(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,8 +56,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn(
+    rows = _with_row_ids(spark, docs)
+    copies = mix_sources(rows, id_col="_row").where("copies > 0").select(
+        F.col("doc_id").alias("_row"), F.col("copies").alias("_copies"))
+    return rows.join(copies, "_row").withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
