@@ -118,8 +118,9 @@ def approx_cosine_neighbors(vectors: DataFrame, k: int = 20, dim: int = 8, table
     Each of ``tables`` hash tables signs the vectors against ``bits`` random
     hyperplanes; accounts sharing a signature in any table are compared
     exactly, inside one task per bucket, and only each bucket's local top k
-    is emitted. Buckets above ``max_bucket`` are split by hash into chunks so
-    no task grows with the data. Accounts left with fewer than k candidates
+    is emitted. Buckets above ``max_bucket`` are split by hash into tiles of half
+    that size, and every two tiles are compared in a group of their own, so that
+    no group grows with the data and no pair of a bucket is left out. Accounts left with fewer than k candidates
     (rare) are completed by an exact blocked search for those accounts only,
     so every account gets k neighbours when k others exist. Every reported
     similarity is the exact cosine.
@@ -163,9 +164,14 @@ def approx_cosine_neighbors(vectors: DataFrame, k: int = 20, dim: int = 8, table
     ship_package(vectors.sparkSession)
     signed = vectors.select("account_id", "vector").mapInPandas(sign, sig_schema)
     sizes = signed.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("_size"))
-    chunked = signed.join(sizes, ["table", "bucket"]).withColumn(
-        "chunk",
-        F.pmod(F.xxhash64("account_id"), F.greatest(F.lit(1), F.ceil(F.col("_size") / max_bucket))),
+    tiles = F.when(F.col("_size") <= max_bucket, 1).otherwise(F.ceil(F.col("_size") / max(1, max_bucket // 2)))
+    tiled = (
+        signed.join(sizes, ["table", "bucket"]).withColumn("_tiles", tiles.cast("long"))
+        .withColumn("tile", F.pmod(F.xxhash64("account_id"), F.col("_tiles")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_tiles") - 1)))
+        .where((F.col("other") != F.col("tile")) | (F.col("_tiles") == 1))
+        .withColumn("low", F.least("tile", "other")).withColumn("high", F.greatest("tile", "other"))
+        .select("account_id", "vector", "table", "bucket", "low", "high")
     )
 
     def bucket_top(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -173,7 +179,7 @@ def approx_cosine_neighbors(vectors: DataFrame, k: int = 20, dim: int = 8, table
         mat = _stack(pdf["vector"], dim)
         return _local_top_k(ids, mat, ids, mat, k, round_to)
 
-    local = chunked.groupBy("table", "bucket", "chunk").applyInPandas(bucket_top, NEIGHBOR_SCHEMA)
+    local = tiled.groupBy("table", "bucket", "low", "high").applyInPandas(bucket_top, NEIGHBOR_SCHEMA)
     best = local.groupBy("account_id", "neighbor_id").agg(F.max("similarity").alias("similarity"))
     w = Window.partitionBy("account_id").orderBy(F.col("similarity").desc(), F.col("neighbor_id"))
     found = best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
