@@ -15,6 +15,7 @@ from uptake.llm.ball_tree_search import nearest_products
 from uptake.llm.bloom_language_model import score_texts
 from uptake.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
 from uptake.llm.embedding_dedup import near_duplicate_vectors
+from uptake.llm.licence_scan import build_licence_index, licences_in
 from uptake.llm.minhash_dedup import near_duplicate_groups
 from uptake.llm.passage_dedup import repeated_passages
 from uptake.llm.quality_trees import ACCEPTED, labelled_sample, quality_score, train_quality
@@ -104,3 +105,25 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     forest = train_secret_forest(seeded_findings(documents, dictionary=words), words)
     return documents.select("doc_id", F.explode(secrets_in(forest, F.col("text"), F.col("source"))).alias("found")).select(
         "doc_id", "found.*")
+
+
+def licence_labels(documents: DataFrame) -> DataFrame:
+    """The licences of each document, in short: how often and where it names one,
+    the labels of those names, and the labels of all templates found."""
+    def joined(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    scanned = documents.select("doc_id", licences_in(build_licence_index(documents), F.col("text")).alias("scan"))
+    places = F.col("scan.places")
+    names = F.filter(places, lambda p: p["name"])
+    words = F.transform(names, lambda p: p["word"])
+    return scanned.select(
+        "doc_id", F.col("scan.n_words").alias("n_words"), F.size(names).cast("bigint").alias("n_base"),
+        F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
+        joined(names).alias("base_labels"), joined(places).alias("labels"),
+        F.coalesce(F.array_max(F.transform(places, lambda p: p["score"])), F.lit(0.0)).alias("score"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return licence_labels(_table(spark, folder, "documents"))
