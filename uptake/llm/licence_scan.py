@@ -43,8 +43,8 @@ NOTICES = [
     ("bsd", "[redistribution and use in source and binary forms] with or without modification [are permitted provided]"),
     ("bsd", "[bsd license]"),
     ("bsd", "[spdx license identifier bsd]"),
-    ("cc-by", "[creative commons attribution] 4 0 international license"),
-    ("cc-by", "[licensed under cc by]"),
+    ("cc-by", "[creative commons attribution 4 0] international license"),
+    ("cc-by", "[licensed under cc by 4 0]"),
     ("cc-by-nc", "[creative commons attribution noncommercial] 4 0 international license"),
     ("cc-by-nc", "[licensed under cc by nc]"),
     ("cc0", "[cc0 1 0] universal"),
