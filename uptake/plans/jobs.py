@@ -34,7 +34,7 @@ from uptake.operators import usage as us
 from uptake.operators.accounts import _vocabulary
 from uptake.plans.pipeline import Pipeline
 from uptake.plans.scoring import Inputs
-from uptake.plans.tuning import TuningResult, tune
+from uptake.plans.tuning import tune
 from uptake.session import scratch_path
 from uptake.sources import load_table, save_table
 
@@ -157,31 +157,31 @@ def fit_hybrid(spark: SparkSession, folder: str, out_dir: str | None = None) ->
 def ranker_rows(pipe: Pipeline) -> tuple[DataFrame, list[str]]:
     """The ranking set with every ranker input and the account's role."""
     rows = rk.ranking_set(pipe.i.train, pipe.i.features, pipe.pool)
-    full = pipe.features_for(rows)
-    roles = sp.ranker_user_split(pipe.i.train)
-    industries, categories = pipe.vocabularies
-    return full.join(roles, "account_id", "left"), rk.input_names(industries, categories)
+    full = pipe.features_for(rows).join(sp.ranker_user_split(pipe.i.train), "account_id", "left")
+    inputs = rk.input_names(*pipe.vocabularies)
+    return lr.ranking_table(full, inputs), inputs
 
 
-def ranker_training(pipe: Pipeline, out_dir: str, trials: int = 40, seed: int = 42) -> TuningResult:
+def ranker_training(pipe: Pipeline, out_dir: str, trials: int = 40, seed: int = 42) -> DataFrame:
+    """Tune and refit the ranker; writes it as ``ranker`` and the log of trials,
+    which is returned, as ``ranker_trials``."""
     rows, inputs = ranker_rows(pipe)
     result = tune(rows, inputs, trials=trials, seed=seed)
-    save_table(result.trials, os.path.join(out_dir, "ranker_trials"))
     result.model.save(pipe.i.spark, os.path.join(out_dir, "ranker"))
-    return result
+    save_table(result.trials, os.path.join(out_dir, "ranker_trials"))
+    return load_table(pipe.i.spark, os.path.join(out_dir, "ranker_trials"))
 
 
 def ranker_training_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Ranking stage: tune LambdaRank over 40 trials and refit; returns the trial log."""
     out = _out(spark, "ranking", out_dir)
     pipe = candidate_generation(staged_inputs(spark, folder, out), out)
-    return ranker_training(pipe, out).trials
+    return ranker_training(pipe, out)
 
 
 def default_ranker(pipe: Pipeline, params: lr.RankerParams = lr.RankerParams()) -> lr.LambdaRankModel:
     rows, inputs = ranker_rows(pipe)
-    data, edges = lr.prepare(rows.withColumn("role", F.lit("fit")), inputs, params.seed)
-    return lr.fit_lambdarank(data, inputs, params, edges)
+    return lr.fit_lambdarank(rows.withColumn("role", F.lit("fit")), inputs, params)
 
 
 # Serving and evaluation -----------------------------------------------------------
