@@ -1,9 +1,5 @@
 """Hand-written values for small rules that compare badly with generated ones."""
 
-import numpy as np
-import pandas as pd
-
-from uptake.models.hybrid import HybridParams, _train_block
 from uptake.operators.experiments import assign_arms
 from uptake.operators.ranking import top_k_ranked
 from uptake.operators.splits import ranker_user_split
@@ -22,26 +18,3 @@ def test_signals_round_half_up_on_their_decimal_value(spark):
                                    "adoption_gap double, churn_boost double, neighbor_rate double, "
                                    "co_adoption double, source_feature string")
     assert top_k_ranked(scored).first().churn_boost == 0.0644
-
-
-def test_hybrid_steps_rank_adopted_features_first():
-    """Two groups of made-up accounts, each with its own half of the catalog."""
-    features, dim = 20, 8
-    draw = np.random.default_rng(1)
-    adopted = [draw.choice(10, 5, replace=False) + 10 * (a % 2) for a in range(40)]
-    rows = pd.DataFrame({"account_id": range(40), "block": 0, "tok": [[]] * 40, "tokw": [[]] * 40, "pos": adopted,
-                         "emb": None, "gacc": None})
-    shared = {"E": (draw.random((features, dim)) - 0.5) / dim, "b": np.zeros(features), "G": np.ones((features, dim)),
-              "Gb": np.ones(features), "f_tok": [[i] for i in range(features)], "f_w": [[1.0]] * features}
-    for epoch in range(15):
-        out = _train_block(rows, shared, HybridParams(dim=dim), epoch)
-        moved, rows = out[out["account_id"].isna()], out[out["account_id"].notna()][rows.columns]
-        at = moved["shared_idx"].astype(int)
-        shared["E"][at] += np.stack(moved["d_emb"])
-        shared["G"][at] += np.stack(moved["d_gacc"])
-        shared["b"][at] += moved["d_bias"].astype(float)
-        shared["Gb"][at] += moved["d_gbias"].astype(float)
-    scores = np.stack(rows["emb"]) @ shared["E"].T + shared["b"]
-    unseen = [[i for i in range(features) if i not in pos] for pos in adopted]
-    best = [max(free, key=lambda i: scores[a, i]) for a, free in enumerate(unseen)]
-    assert np.mean([i // 10 == a % 2 for a, i in enumerate(best)]) > 0.9

@@ -95,6 +95,11 @@ def staged_inputs(spark: SparkSession, folder: str, out_dir: str, **kw) -> Input
 
 # Retrieval stage --------------------------------------------------------------
 
+def dated_train(inputs: Inputs) -> DataFrame:
+    """The train pairs with the date of their first use."""
+    return inputs.train.join(inputs.first_adoption, ["account_id", "feature_id"], "left")
+
+
 def fit_retrieval(inputs: Inputs, out_dir: str, als_params: als_model.AlsParams = als_model.AlsParams(),
                   hybrid_params: hybrid_model.HybridParams = hybrid_model.HybridParams()) -> Pipeline:
     """Fit both retrieval models on train, save them with their indexes and
@@ -111,7 +116,7 @@ def fit_retrieval(inputs: Inputs, out_dir: str, als_params: als_model.AlsParams
     save_table(pipe.token_matrix, os.path.join(out_dir, "token_matrix"))
     tokens = load_table(spark, os.path.join(out_dir, "token_matrix"))
     pipe._memo["token_matrix"] = tokens
-    params = hybrid_model.fit_hybrid(inputs.train, tokens, inputs.features, hybrid_params)
+    params = hybrid_model.fit_hybrid(dated_train(inputs), tokens, inputs.features, hybrid_params)
     save_table(params, os.path.join(out_dir, "hybrid_tokens"))
     pipe.token_params = load_table(spark, os.path.join(out_dir, "hybrid_tokens"))
     return pipe
@@ -148,7 +153,7 @@ def fit_hybrid(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     pipe = Pipeline(inputs)
     save_table(pipe.token_matrix, os.path.join(out, "token_matrix"))
     tokens = load_table(spark, os.path.join(out, "token_matrix"))
-    save_table(hybrid_model.fit_hybrid(inputs.train, tokens, inputs.features), os.path.join(out, "hybrid_tokens"))
+    save_table(hybrid_model.fit_hybrid(dated_train(inputs), tokens, inputs.features), os.path.join(out, "hybrid_tokens"))
     return load_table(spark, os.path.join(out, "hybrid_tokens"))
 
 
