@@ -185,8 +185,9 @@ def ranker_training_job(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def default_ranker(pipe: Pipeline, params: lr.RankerParams = lr.RankerParams()) -> lr.LambdaRankModel:
+    """The ranker with fixed settings, stopped by the accounts that are held back."""
     rows, inputs = ranker_rows(pipe)
-    return lr.fit_lambdarank(rows.withColumn("role", F.lit("fit")), inputs, params)
+    return lr.fit_lambdarank(rows, inputs, params, early_stopping=True)
 
 
 # Serving and evaluation -----------------------------------------------------------
