@@ -1,16 +1,72 @@
-"""Approximate cosine neighbours against the exact search."""
+"""Cosine neighbours against all pairs, and the signals built on them."""
 
 import numpy as np
+import pytest
 
-from uptake.operators.similarity import approx_cosine_neighbors, cosine_neighbors
+from uptake.operators import similarity as sim
+
+VECTORS = "account_id bigint, vector array<double>"
+
+
+def every_pair(rows, k):
+    """(account, rank, neighbour, similarity) by comparing all accounts."""
+    ids, vectors = np.array([r[0] for r in rows]), np.array([r[1] for r in rows], dtype=float)
+    norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-300)
+    cosines = np.floor(np.abs((vectors / norms[:, None]) @ (vectors / norms[:, None]).T) * 1e6 + 0.5 + 1e-9) / 1e6 * np.sign(
+        vectors @ vectors.T)
+    out = []
+    for a, row in enumerate(cosines):
+        order = [b for b in np.lexsort((ids, -row)) if b != a][:k]
+        out += [(int(ids[a]), r + 1, int(ids[b])) for r, b in enumerate(order)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("pivots", [1, 12])
+def test_neighbours_equal_all_pairs(spark, monkeypatch, pivots):
+    """Made-up clusters, one with half of all accounts, ties and zero vectors."""
+    monkeypatch.setattr(sim, "ACCOUNTS_PER_PIVOT", 400 // pivots)
+    draw = np.random.default_rng(5)
+    centres = draw.standard_normal((10, 8))
+    rows = [(1000 - i, (centres[i % 10 if i % 2 else 0] + 0.1 * draw.standard_normal(8)).round(1).tolist()) for i in range(380)]
+    rows += [(2000 + i, [0.0] * 8) for i in range(8)] + [(3000 + i, centres[1].tolist()) for i in range(12)]
+    vectors = spark.createDataFrame(rows, VECTORS)
+    found = sim.cosine_neighbors(vectors, vectors, k=7, block_rows=60).collect()
+    assert sorted((r.account_id, r.rank, r.neighbor_id) for r in found) == every_pair(rows, 7)
+    some = sim.cosine_neighbors(vectors.where("account_id % 50 = 0"), vectors, k=7, block_rows=60).collect()
+    assert {tuple(r) for r in some} == {tuple(r) for r in found if r.account_id % 50 == 0}
+
+
+def test_few_accounts_have_few_neighbours(spark):
+    none = spark.createDataFrame([], VECTORS)
+    one = spark.createDataFrame([(1, [1.0] * 8)], VECTORS)
+    assert sim.cosine_neighbors(none, none).count() == sim.cosine_neighbors(one, one).count() == 0
+
+
+def test_far_cells_are_passed_over():
+    """Cells of 5 degrees around the axes: a query near one needs no other."""
+    axes = np.eye(8)
+    reach = sim.highest_similarity(axes, axes, np.full(8, np.radians(5)))
+    assert ((reach[:, :8] > 0.9) == np.eye(8, dtype=bool)).all()
 
 
 def test_neighbours_in_a_dense_cluster_equal_the_exact_search(spark):
     """Made-up vectors close to one direction, many more than a bucket's limit."""
     draw = np.random.default_rng(5)
     rows = [(i, (np.ones(8) + 0.02 * draw.standard_normal(8)).tolist()) for i in range(150)]
-    vectors = spark.createDataFrame(rows, "account_id bigint, vector array<double>")
-    found = approx_cosine_neighbors(vectors, k=5, max_bucket=40).collect()
-    exact = cosine_neighbors(vectors, vectors, k=5, round_to=None).collect()
+    vectors = spark.createDataFrame(rows, VECTORS)
+    found = sim.approx_cosine_neighbors(vectors, k=5, max_bucket=40).collect()
+    exact = sim.cosine_neighbors(vectors, vectors, k=5, round_to=None).collect()
     assert sorted((r.account_id, r.rank, r.neighbor_id) for r in found) == sorted(
         (r.account_id, r.rank, r.neighbor_id) for r in exact)
+
+
+def test_neighbour_adoption_by_hand(spark):
+    features = spark.createDataFrame([(f"f{i:03d}",) for i in range(130)], "feature_id string")
+    train = spark.createDataFrame([(2, "f000"), (2, "f129"), (3, "f129"), (3, "f063"), (3, "f064"), (4, "f001")],
+                                  "account_id bigint, feature_id string")
+    neighbors = spark.createDataFrame([(1, 2), (1, 3), (1, 9), (5, 9)], "account_id bigint, neighbor_id bigint")
+    pool = spark.createDataFrame([(1, "f129"), (1, "f063"), (1, "f064"), (1, "f001"), (1, "f000"), (5, "f000"), (6, "f000")],
+                                 "account_id bigint, feature_id string")
+    rates = {(r[0], r[1]): r[2] for r in sim.neighbor_adoption(pool, neighbors, train, features).collect()}
+    assert rates == {(1, "f129"): 2 / 3, (1, "f063"): 1 / 3, (1, "f064"): 1 / 3, (1, "f001"): 0, (1, "f000"): 1 / 3,
+                     (5, "f000"): 0, (6, "f000"): 0}

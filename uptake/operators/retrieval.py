@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from uptake.session import ship_package
 
-from uptake.functions.frames import attach_totals, bounded_broadcast
+from uptake.functions.frames import BROADCAST_ROW_LIMIT, bounded_broadcast
 from uptake.operators.experiments import unseen_catalog
 
 # Upper bound on feature-matrix cells (features x dimensions) shipped to every
@@ -212,24 +212,43 @@ def fill_empty_pools(pool: DataFrame, current: DataFrame, features: DataFrame, t
 def entity_vectors(token_matrix: DataFrame, token_params: DataFrame, kind: str) -> DataFrame:
     """Weighted sums of token embeddings and biases per entity of ``kind``.
 
-    ``token_params`` has (token, embedding, bias) and optionally kind. An
-    entity's tokens are bounded (its identity plus a few side tokens), so the
-    per-entity list stays small.
+    ``token_params`` has (token, embedding, bias) and optionally kind. An entity's
+    own token is joined by its id. The tokens that entities share are few, and a
+    single one may belong to a third of them, so they are sent to every task as a
+    matrix instead: no row is joined on a shared token, and no embedding but an
+    entity's own is shuffled.
     """
     params = token_params
     if "kind" in params.columns:
-        params = params.where(F.col("kind") == kind).drop("kind")
-    rows = token_matrix.where(F.col("kind") == kind).join(params, "token")
-    grouped = rows.groupBy("id").agg(
-        F.collect_list(F.struct("weight", "embedding")).alias("_parts"),
-        F.sum(F.col("weight") * F.col("bias")).alias("bias"),
-    )
-    dim_zero = F.transform(F.col("_parts")[0]["embedding"], lambda x: F.lit(0.0))
-    vector = F.aggregate(
-        "_parts", dim_zero,
-        lambda acc, p: F.zip_with(acc, p["embedding"], lambda s, e: s + p["weight"] * e),
-    )
-    return grouped.select("id", vector.alias("vector"), "bias")
+        params = params.where(F.col("kind") == kind)
+    rows = token_matrix.where(F.col("kind") == kind)
+    side = rows.where(F.col("token") != F.col("id"))
+    shared = params.join(side.select("token").distinct(), "token", "left_semi").select("token", "embedding", "bias").limit(
+        BROADCAST_ROW_LIMIT + 1).toPandas()
+    if len(shared) > BROADCAST_ROW_LIMIT:
+        raise ValueError(f"over {BROADCAST_ROW_LIMIT} shared tokens are too many to send to every task")
+    table = rows.sparkSession.sparkContext.broadcast(
+        {t: np.append(np.asarray(e, dtype=np.float64), b) for t, e, b in zip(shared["token"], shared["embedding"], shared["bias"])})
+    own = F.col("token") == F.col("id")
+    entities = rows.groupBy("id").agg(
+        F.max(F.when(own, F.col("weight"))).alias("_own"),
+        F.array_sort(F.collect_list(F.when(~own, F.struct("token", "weight")))).alias("_side"),
+    ).join(params.select(F.col("token").alias("id"), "embedding", "bias"), "id", "left")
+
+    def add_up(batches):
+        for batch in batches:
+            vectors, biases = [], []
+            for weight, side, embedding, bias in zip(batch["_own"], batch["_side"], batch["embedding"], batch["bias"]):
+                parts = [t["weight"] * table.value[t["token"]] for t in side if t["token"] in table.value]
+                if embedding is not None and weight == weight:
+                    parts.append(weight * np.append(np.asarray(embedding, dtype=np.float64), bias))
+                total = np.sum(parts, axis=0) if parts else None
+                vectors.append(None if total is None else total[:-1])
+                biases.append(0.0 if total is None else total[-1])
+            yield pd.DataFrame({"id": batch["id"], "vector": vectors, "bias": biases})
+
+    ship_package(rows.sparkSession)
+    return entities.mapInPandas(add_up, "id string, vector array<double>, bias double")
 
 
 def feature_audience(query_features: DataFrame, account_vectors: DataFrame, feature_vectors: DataFrame,

@@ -2,8 +2,8 @@
 (Jaccard) between features, and the per-pair signals built on them.
 
 None of these emits all pairs of a group as rows. Cosine neighbours compare
-fixed-size blocks of vectors in NumPy and keep only each block's local top
-k; co-adoption counts come from per-partition incidence-matrix products that
+blocks of vectors of bounded size in NumPy, pass over those too far away, and
+keep only each block's local top k; co-adoption counts come from per-partition incidence-matrix products that
 are summed by feature pair.
 """
 
@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from uptake.session import ship_package
-
-from uptake.functions.frames import bounded_broadcast
+from uptake.functions.frames import bounded_broadcast, global_ordinal
 from uptake.operators.retrieval import _round_half_up, _stack
 from uptake.operators.usage import with_ctes
+from uptake.session import cut_lineage, ship_package
 
 NEIGHBOR_SCHEMA = T.StructType(
     [
@@ -45,66 +44,116 @@ def _unit_rows(mat: np.ndarray) -> np.ndarray:
 def _local_top_k(q_ids, q_vecs, c_ids, c_vecs, k, round_to):
     """Top k candidates per query by cosine (self excluded by id), ties to the
     lower candidate id. Returns a pandas frame in NEIGHBOR_SCHEMA."""
-    order = np.argsort(c_ids, kind="stable")
-    c_ids, c_vecs = c_ids[order], c_vecs[order]
     sims = _round_half_up(_unit_rows(q_vecs) @ _unit_rows(c_vecs).T, round_to)
-    valid = q_ids[:, None] != c_ids[None, :]
-    keyed = np.where(valid, -sims, np.inf)
-    kk = min(k, keyed.shape[1])
-    top = np.argsort(keyed, axis=1, kind="stable")[:, :kk]
-    ok = np.take_along_axis(valid, top, axis=1)
-    rows, ranks = np.nonzero(ok)
-    cols = top[rows, ranks]
-    return pd.DataFrame(
-        {"account_id": q_ids[rows], "neighbor_id": c_ids[cols], "similarity": sims[rows, cols]}
-    )
+    sims[q_ids[:, None] == c_ids[None, :]] = -np.inf
+    # All that reach the kth similarity, ties included, then the first k of them.
+    kth = np.partition(sims, max(0, sims.shape[1] - k), axis=1)[:, max(0, sims.shape[1] - k)]
+    rows, cols = np.nonzero((sims >= kth[:, None]) & (sims > -np.inf))
+    order = np.lexsort((c_ids[cols], -sims[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    first = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    rows, cols = rows[first], cols[first]
+    return pd.DataFrame({"account_id": q_ids[rows], "neighbor_id": c_ids[cols], "similarity": sims[rows, cols]})
+
+
+# Accounts for each pivot of the exact search, and pivots at most.
+ACCOUNTS_PER_PIVOT, MOST_PIVOTS = 1024, 1024
+
+
+def highest_similarity(queries: np.ndarray, pivots: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """The cosine that a query can have at most with a vector around each pivot.
+
+    Angles obey the triangle inequality: a vector within ``radii`` of a pivot is no
+    nearer to the query than the pivot's angle less that radius. Zero vectors have
+    a similarity of 0 with all; those among the others make up the last cell.
+    """
+    angles = np.arccos(np.clip(queries @ pivots.T, -1, 1)) - radii
+    reach = np.column_stack([np.cos(np.maximum(angles, 0)), np.zeros(len(queries))])
+    reach[~queries.any(axis=1)] = 0
+    return reach
 
 
 def cosine_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 20, dim: int = 8,
                      round_to: int | None = 6, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Exact top-k cosine neighbours of each query among the candidates.
 
-    Both sides are (account_id, vector). Queries and candidates are hashed
-    into blocks of about ``block_rows``; every (query block, candidate block)
-    pair is one co-grouped task that multiplies the two blocks and keeps each
-    query's local top k. A final per-account window (planned as a partial
-    group limit before its shuffle) keeps the global top k. Memory per task
-    is bounded by the block size, not by the number of accounts; the work is
-    quadratic by nature, which is what the approximate variant avoids.
+    Both sides are (account_id, vector). Each account belongs to the cell of its
+    nearest pivot, one of a bounded number of candidates. A query first meets its
+    own cell, which gives it a kth similarity to beat, and then only those cells
+    that can hold a more similar account. Cells are cut into tiles of about
+    ``block_rows``, so memory per task is bounded whatever the number of accounts
+    or the size of a cluster. The result equals comparing all pairs.
     """
-    n_q = queries.count()
-    n_c = candidates.count()
-    if n_q == 0 or n_c == 0:
-        return queries.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA).withColumn("rank", F.lit(1))
-    bq = max(1, math.ceil(n_q / block_rows))
-    bc = max(1, math.ceil(n_c / block_rows))
-    # Fresh aliases on both sides: the queries are often a subset of the
-    # candidates, and a co-group of one lineage with itself needs distinct
-    # column identities.
-    q = queries.select(
-        F.col("account_id").alias("account_id"), F.col("vector").alias("vector"),
-        F.pmod(F.xxhash64("account_id"), F.lit(bq)).alias("qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(bc - 1))).alias("cb"),
-    )
-    c = candidates.select(
-        F.col("account_id").alias("account_id"), F.col("vector").alias("vector"),
-        F.pmod(F.xxhash64("account_id"), F.lit(bc)).alias("cb"),
-        F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"),
-    )
-
-    def block(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        if qpdf.empty or cpdf.empty:
-            return pd.DataFrame({"account_id": [], "neighbor_id": [], "similarity": []})
-        return _local_top_k(
-            qpdf["account_id"].to_numpy(dtype=np.int64), _stack(qpdf["vector"], dim),
-            cpdf["account_id"].to_numpy(dtype=np.int64), _stack(cpdf["vector"], dim), k, round_to,
-        )
-
-    ship_package(q.sparkSession)
-    local = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(block, NEIGHBOR_SCHEMA)
+    spark = candidates.sparkSession
+    ship_package(spark)
+    candidates = cut_lineage(candidates.select("account_id", "vector"))
+    n = candidates.count()
+    count = min(MOST_PIVOTS, max(1, n // ACCOUNTS_PER_PIVOT))
+    chosen = candidates.orderBy(F.xxhash64("account_id"), "account_id").limit(count).toPandas()
+    pivots = _unit_rows(_stack(chosen["vector"], dim))
+    pivots = pivots[pivots.any(axis=1)]
+    none = len(pivots)
+
+    def assign(batches):
+        for batch in batches:
+            unit = _unit_rows(_stack(batch["vector"], dim))
+            near = unit @ pivots.T if none else np.zeros((len(unit), 1))
+            cell = np.where(unit.any(axis=1), near.argmax(axis=1), none)
+            yield batch.assign(cell=cell.astype(np.int32), angle=np.arccos(np.clip(near.max(axis=1), -1, 1)))
+
+    schema = "account_id bigint, vector array<double>, cell int, angle double"
+    placed = cut_lineage(candidates.mapInPandas(assign, schema))
+    cells = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("angle").alias("radius")).toPandas().set_index("cell")
+    radii = cells["radius"].reindex(range(none), fill_value=0.0).to_numpy() + 1e-7
+    full = cells.index.to_numpy()
+    tiles = spark.createDataFrame([(int(c), int(-(-size // block_rows))) for c, size in cells["n"].items()], "cell int, tiles int")
+    tiled = placed.join(F.broadcast(tiles), "cell").withColumn("tile", F.pmod(F.xxhash64("account_id"), "tiles"))
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"cell": rows["cell"][:1], "ids": [rows["account_id"].to_numpy()],
+                             "vectors": [_stack(rows["vector"], dim).ravel()]})
+
+    packed = cut_lineage(tiled.groupBy("cell", "tile").applyInPandas(pack, "cell int, ids array<bigint>, vectors array<double>"))
+
+    def search(asked: DataFrame) -> DataFrame:
+        """Let blocks of queries (cell, asks, asked) meet all tiles of their cell."""
+        def meet(batches):
+            for batch in batches:
+                for asks, vectors, ids, others in zip(batch["asks"], batch["asked"], batch["ids"], batch["vectors"]):
+                    yield _local_top_k(asks, vectors.reshape(-1, dim), ids, others.reshape(-1, dim), k, round_to)
+
+        return asked.join(packed, "cell").select("asks", "asked", "ids", "vectors").repartition(
+            int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInPandas(meet, NEIGHBOR_SCHEMA)
+
+    blocks = max(1, math.ceil(n / block_rows))
+    asked = queries.select("account_id", "vector").mapInPandas(assign, schema).withColumn(
+        "block", F.pmod(F.xxhash64(F.lit(1), "account_id"), F.lit(blocks)))
+    as_block = "cell int, asks array<bigint>, asked array<double>"
+
+    def at_home(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"cell": rows["cell"][:1], "asks": [rows["account_id"].to_numpy()],
+                             "asked": [_stack(rows["vector"], dim).ravel()]})
+
+    def elsewhere(rows: pd.DataFrame) -> pd.DataFrame:
+        """The queries of a block for each other cell that can better their kth."""
+        vectors = _stack(rows["vector"], dim)
+        reach = highest_similarity(_unit_rows(vectors), pivots.reshape(-1, dim), radii) + 1e-6
+        wanted = reach >= rows["floor"].fillna(-np.inf).to_numpy()[:, None]
+        wanted[np.arange(len(rows)), rows["cell"]] = False
+        out = [(cell, rows["account_id"].to_numpy()[wanted[:, cell]], vectors[wanted[:, cell]].ravel())
+               for cell in full if wanted[:, cell].any()]
+        return pd.DataFrame(out, columns=["cell", "asks", "asked"])
+
+    home = cut_lineage(search(asked.groupBy("cell", "block").applyInPandas(at_home, as_block)))
     w = Window.partitionBy("account_id").orderBy(F.col("similarity").desc(), F.col("neighbor_id"))
+    found = home
+    if len(full) > 1:
+        floors = home.withColumn("rank", F.row_number().over(w)).where(F.col("rank") == k).select(
+            "account_id", F.col("similarity").alias("floor"))
+        found = home.unionByName(search(asked.join(floors, "account_id", "left").groupBy("block").applyInPandas(
+            elsewhere, as_block)))
     return (
-        local.withColumn("rank", F.row_number().over(w))
+        found.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("account_id", "neighbor_id", "similarity", F.col("rank").cast("int").alias("rank"))
     )
@@ -281,7 +330,7 @@ def cooccurrence_counts(train: DataFrame, features: DataFrame) -> DataFrame:
 def feature_jaccard(train: DataFrame, features: DataFrame) -> DataFrame:
     """Jaccard overlap of adopting accounts for every ordered pair of distinct
     features with at least one common account."""
-    counts = cooccurrence_counts(train, features)
+    counts = cut_lineage(cooccurrence_counts(train, features))
     diag = counts.where(F.col("feature_a") == F.col("feature_b")).select(
         F.col("feature_a").alias("_f"), F.col("both").alias("_n")
     )
@@ -298,49 +347,34 @@ def feature_jaccard(train: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def neighbor_adoption(pool: DataFrame, neighbors: DataFrame, train: DataFrame) -> DataFrame:
-    """Share of the account's neighbours that use the feature in train."""
-    n_nb = neighbors.groupBy("account_id").agg(F.count(F.lit(1)).alias("_nn"))
-    nb_train = neighbors.select("account_id", "neighbor_id").join(
-        train.select(F.col("account_id").alias("neighbor_id"), "feature_id"), "neighbor_id"
-    )
-    counts = nb_train.groupBy("account_id", "feature_id").agg(F.count(F.lit(1)).alias("_c"))
-    return (
-        pool.select("account_id", "feature_id")
-        .join(counts, ["account_id", "feature_id"], "left")
-        .join(n_nb, "account_id", "left")
-        .select(
-            "account_id", "feature_id",
-            F.when(F.coalesce(F.col("_nn"), F.lit(0)) == 0, F.lit(0.0))
-            .otherwise(F.coalesce(F.col("_c"), F.lit(0)) / F.col("_nn"))
-            .alias("neighbor_rate"),
-        )
-    )
+def adoption_bitmaps(train: DataFrame, places: DataFrame) -> DataFrame:
+    """(account_id, adopted): the features an account uses as a map from word to
+    64 bits. ``places`` numbers the features (feature_id, place)."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("place") % 64).cast("int"))
+    words = train.join(places, "feature_id").repartition("account_id").groupBy(
+        "account_id", F.floor(F.col("place") / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return words.groupBy("account_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("adopted"))
 
 
-def co_adoption_best(train: DataFrame, jaccard: DataFrame, features: DataFrame) -> DataFrame:
-    """For (account, feature) pairs with a positive link: the highest Jaccard
-    to a feature the account uses in train, and which feature (ties to the
-    lowest catalog position). The Jaccard table is at most catalog^2 rows and
-    broadcast after a size check."""
-    pos = bounded_broadcast(features.select(F.col("feature_id").alias("feature_b"), F.col("catalog_position").alias("_pb")))
-    links = bounded_broadcast(
-        jaccard.where(F.col("jaccard") > 0).select("feature_a", "feature_b", "jaccard"), limit=1_000_000
-    )
-    rows = (
-        train.select("account_id", F.col("feature_id").alias("feature_b"))
-        .join(links, "feature_b")
-        .join(pos, "feature_b")
-    )
-    return rows.groupBy("account_id", F.col("feature_a").alias("feature_id")).agg(
-        F.max("jaccard").alias("signal"),
-        F.min_by("feature_b", F.struct(-F.col("jaccard"), F.col("_pb"))).alias("source_feature"),
-    )
+def neighbor_adoption(pool: DataFrame, neighbors: DataFrame, train: DataFrame, features: DataFrame) -> DataFrame:
+    """Share of the account's neighbours that use the feature in train.
+
+    A neighbour brings one bitmap of its features, whatever their number, and each
+    pair of the pool looks up its own bit in those of the account's neighbours.
+    """
+    places = bounded_broadcast(global_ordinal(features.select("feature_id"), ["feature_id"], "place", 1))
+    bitmaps = adoption_bitmaps(train, places).withColumnRenamed("account_id", "neighbor_id")
+    around = neighbors.select("account_id", "neighbor_id").join(bitmaps, "neighbor_id", "left").groupBy("account_id").agg(
+        F.count("*").alias("_n"), F.collect_list("adopted").alias("_adopted"))
+    word, bit = F.floor(F.col("place") / 64).cast("int"), (F.col("place") % 64).cast("int")
+    users = F.filter("_adopted", lambda adopted: F.getbit(F.coalesce(F.try_element_at(adopted, word), F.lit(0)), bit) == 1)
+    return pool.select("account_id", "feature_id").join(places, "feature_id", "left").join(around, "account_id", "left").select(
+        "account_id", "feature_id", F.coalesce(F.size(users) / F.col("_n"), F.lit(0.0)).alias("neighbor_rate"))
 
 
-# Largest catalog whose Jaccard matrix (catalog x catalog doubles) is
-# shipped to every task; above it the signal is computed by joins.
-JACCARD_MATRIX_LIMIT = 2_000
+# Largest catalog whose Jaccard matrix (catalog x catalog doubles) is sent to
+# every task; the catalog doesn't grow with the usage log.
+JACCARD_MATRIX_LIMIT = 5_000
 
 SIGNAL_SCHEMA = T.StructType([
     T.StructField("account_id", T.LongType()),
@@ -350,64 +384,56 @@ SIGNAL_SCHEMA = T.StructType([
 ])
 
 
-def co_adoption_signal(train: DataFrame, jaccard: DataFrame, features: DataFrame) -> DataFrame:
-    """One row per account with train rows and catalog feature: the signal,
-    or (0, null) when no link is positive.
+def co_adoption_signal(train: DataFrame, jaccard: DataFrame, features: DataFrame,
+                       pairs: DataFrame | None = None) -> DataFrame:
+    """The strongest link of a feature to one that the account uses in train, and
+    which one that is; (0, null) when no link is positive.
 
-    For a bounded catalog the Jaccard matrix is broadcast and each account's
-    used features (at most the catalog) are gathered into one row; a task
-    then takes, per catalog feature, the max over the used columns of the
-    matrix, so no account x link rows are ever shuffled. Larger catalogs
-    use the join of ``co_adoption_best``.
+    One row for each of ``pairs`` (account_id, feature_id), or by default for each
+    account with train rows and catalog feature. The Jaccard matrix is broadcast
+    and an account's features (at most the catalog) are gathered into one row; a
+    task takes the greatest value over the used columns of the matrix, so no
+    account x link rows are ever shuffled.
     """
-    n = features.count()
-    if n > JACCARD_MATRIX_LIMIT:
-        best = co_adoption_best(train, jaccard, features)
-        grid = train.select("account_id").distinct().join(bounded_broadcast(features.select("feature_id")), how="cross")
-        return grid.join(best, ["account_id", "feature_id"], "left").select(
-            "account_id", "feature_id", F.coalesce(F.col("signal"), F.lit(0.0)).alias("signal"), "source_feature"
-        )
     spark = train.sparkSession
-    catalog = features.select("feature_id", "catalog_position").orderBy("catalog_position", "feature_id").toPandas()
-    ids = catalog["feature_id"].tolist()
+    catalog = features.select("feature_id", "catalog_position").orderBy("catalog_position", "feature_id").limit(
+        JACCARD_MATRIX_LIMIT + 1).toPandas()
+    ids = catalog["feature_id"].to_numpy(dtype=object)
+    if len(ids) > JACCARD_MATRIX_LIMIT:
+        raise ValueError(f"a catalog of over {JACCARD_MATRIX_LIMIT} features has too many links to send to every task")
     position = {f: k for k, f in enumerate(ids)}
     links = jaccard.where(F.col("jaccard") > 0).select("feature_a", "feature_b", "jaccard").toPandas()
-    matrix = np.zeros((n, n))
-    if len(links):
-        a = links["feature_a"].map(position)
-        b = links["feature_b"].map(position)
-        ok = a.notna() & b.notna()
-        matrix[a[ok].astype(int).to_numpy(), b[ok].astype(int).to_numpy()] = links["jaccard"][ok].to_numpy()
-    shared = spark.sparkContext.broadcast({"matrix": matrix, "ids": np.asarray(ids, dtype=object)})
-    index = spark.createDataFrame(list(position.items()), "feature_id string, _fi int")
-    used = train.join(F.broadcast(index), "feature_id").groupBy("account_id").agg(
-        F.array_sort(F.collect_set("_fi")).alias("_used")
-    )
+    links = links[links["feature_a"].isin(position) & links["feature_b"].isin(position)]
+    matrix = np.zeros((len(ids), len(ids)))
+    matrix[links["feature_a"].map(position).to_numpy(int), links["feature_b"].map(position).to_numpy(int)] = links["jaccard"]
+    shared = spark.sparkContext.broadcast((matrix, ids))
+    index = F.broadcast(spark.createDataFrame([(f, k) for f, k in position.items()], "feature_id string, _fi int"))
+    used = train.join(index, "feature_id").groupBy("account_id").agg(F.array_sort(F.collect_set("_fi")).alias("_used"))
+    if pairs is None:
+        asked = used.withColumn("_asked", F.lit(None).cast("array<int>"))
+    else:
+        asked = pairs.join(index, "feature_id").groupBy("account_id").agg(F.collect_set("_fi").alias("_asked")).join(
+            used, "account_id", "left")
 
     def signal(batches):
-        mat, names = shared.value["matrix"], shared.value["ids"]
-        rows = np.arange(len(names))
-        for pdf in batches:
-            sig = np.zeros((len(pdf), len(names)))
-            src = np.empty((len(pdf), len(names)), dtype=object)
-            for i, cols in enumerate(pdf["_used"]):
-                cols = np.asarray(cols, dtype=np.int64)
-                if len(cols) == 0:
+        links, names = shared.value
+        for batch in batches:
+            out = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),)]
+            for account, cols, rows in zip(batch["account_id"], batch["_used"], batch["_asked"]):
+                rows = np.arange(len(names)) if rows is None else rows
+                if cols is None:
+                    out.append((np.full(len(rows), account), rows, np.full(len(rows), -1), np.zeros(len(rows))))
                     continue
-                sub = mat[:, cols]
-                pick = sub.argmax(axis=1)  # first maximum: lowest catalog position
-                best = sub[rows, pick]
-                sig[i] = np.where(best > 0, best, 0.0)
-                src[i] = np.where(best > 0, names[cols[pick]], None)
-            yield pd.DataFrame({
-                "account_id": np.repeat(pdf["account_id"].to_numpy(dtype=np.int64), len(names)),
-                "feature_id": np.tile(names, len(pdf)),
-                "signal": sig.ravel(),
-                "source_feature": src.ravel(),
-            })
+                some = links[np.ix_(rows, cols)]
+                pick = some.argmax(axis=1)  # first maximum: lowest catalog position
+                best = some[np.arange(len(rows)), pick]
+                out.append((np.full(len(rows), account), rows, np.where(best > 0, cols[pick], -1), best))
+            accounts, rows, sources, best = map(np.concatenate, zip(*out))
+            yield pd.DataFrame({"account_id": accounts, "feature_id": names[rows], "signal": best,
+                                "source_feature": np.where(sources >= 0, names[sources], None)})
 
     ship_package(spark)
-    return used.mapInPandas(signal, SIGNAL_SCHEMA)
+    return asked.select("account_id", "_used", "_asked").mapInPandas(signal, SIGNAL_SCHEMA)
 
 
 def category_adoption(train: DataFrame, features: DataFrame) -> DataFrame:

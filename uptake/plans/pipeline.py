@@ -163,13 +163,7 @@ class Pipeline:
     @property
     def neighbor_rates(self) -> DataFrame:
         return self._get(
-            "neighbor_rates", lambda: sim.neighbor_adoption(self.filled_pool, self.neighbors, self.i.train)
-        )
-
-    @property
-    def co_adoption(self) -> DataFrame:
-        return self._get(
-            "co_adoption", lambda: cut_lineage(sim.co_adoption_best(self.i.train, self.jaccard, self.i.features))
+            "neighbor_rates", lambda: sim.neighbor_adoption(self.filled_pool, self.neighbors, self.i.train, self.i.features)
         )
 
     @property
@@ -191,10 +185,11 @@ class Pipeline:
         """Ranker inputs for any (account, feature, als_score, hybrid_score)
         pairs, with every signal computed for those pairs."""
         industries, categories = self.vocabularies
-        nr = sim.neighbor_adoption(pairs, self.neighbors, self.i.train)
+        nr = sim.neighbor_adoption(pairs, self.neighbors, self.i.train, self.i.features)
+        links = sim.co_adoption_signal(self.i.train, self.jaccard, self.i.features, pairs)
         sg = sim.pair_signals(pairs, self.i.current, self.i.features, self.category_rates)
         return rk.pair_features(
-            pairs, self.i.current, self.i.features, nr, self.co_adoption, sg, industries, categories,
+            pairs, self.i.current, self.i.features, nr, links, sg, industries, categories,
         )
 
     @property
