@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from uptake.session import ship_package
 
 from uptake.functions.frames import BROADCAST_ROW_LIMIT, bounded_broadcast
+from uptake.operators.accounts import plan_rank
 from uptake.operators.experiments import unseen_catalog
 
 # Upper bound on feature-matrix cells (features x dimensions) shipped to every
@@ -38,10 +39,10 @@ def feature_matrix(feature_vectors: DataFrame, features: DataFrame, dim: int,
     joined = features.select("feature_id", "catalog_position").join(
         feature_vectors, "feature_id", "left"
     ).select(*cols)
-    n = joined.count()
-    if n * max(dim, 1) > FEATURE_MATRIX_CELL_LIMIT:
-        raise ValueError(f"feature matrix of {n} x {dim} is too large to ship to every task")
-    pdf = joined.orderBy("catalog_position", "feature_id").toPandas()
+    most = FEATURE_MATRIX_CELL_LIMIT // max(dim, 1)
+    pdf = joined.orderBy("catalog_position", "feature_id").limit(most + 1).toPandas()
+    if len(pdf) > most:
+        raise ValueError(f"a matrix of over {most} features x {dim} is too large to ship to every task")
     mat = np.zeros((len(pdf), dim), dtype=np.float64)
     for i, v in enumerate(pdf["vector"]):
         if v is not None:
@@ -185,6 +186,23 @@ def merge_candidates(als: DataFrame, hybrid: DataFrame, train: DataFrame, featur
     )
 
 
+def plan_includes(pairs: DataFrame, current: DataFrame, features: DataFrame) -> DataFrame:
+    """The (account, feature) pairs whose feature is part of the account's plan."""
+    required = bounded_broadcast(features.select("feature_id", plan_rank("plan_required").alias("_required")))
+    return pairs.join(current.select("account_id", plan_rank("plan_tier").alias("_plan")), "account_id").join(
+        required, "feature_id").where(F.col("_plan") >= F.col("_required")).drop("_plan", "_required")
+
+
+def plan_eligible_pool(als: DataFrame, hybrid: DataFrame, pool: DataFrame, train: DataFrame, current: DataFrame,
+                       features: DataFrame, k: int = 50) -> DataFrame:
+    """The merged pool of features that the account's plan includes, with each
+    pair's rank in the default ``pool`` (null outside it)."""
+    merged = merge_candidates(plan_includes(als, current, features), plan_includes(hybrid, current, features), train,
+                              features, k)
+    default = pool.select("account_id", "feature_id", F.col("rank").alias("default_rank"))
+    return merged.join(default, ["account_id", "feature_id"], "left")
+
+
 def pool_profile(pool: DataFrame, current: DataFrame, threshold: int = 10) -> DataFrame:
     """Mean pool size over all current accounts and the count below threshold."""
     sizes = pool.groupBy("account_id").agg(F.count(F.lit(1)).alias("_n"))

@@ -1,19 +1,27 @@
 """Queries over the served-recommendation log and the train split: served
 list accuracy, beyond-accuracy figures, co-adoption and cold-start lists.
 
-Each function takes (spark, folder) and returns a lazy DataFrame.
+Each function takes (spark, folder). Jobs that write tables also take the folder
+for them, by default a fresh one under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.operators import cold_start as cs
+from uptake.operators import history as hs
 from uptake.operators import metrics as mt
 from uptake.operators import similarity as sim
 from uptake.operators import tokens as tk
 from uptake.plans.scoring import Inputs
+from uptake.session import output_path
+from uptake.sources import publish, publish_checked, save_table
 
 
 def served_lists(i: Inputs) -> DataFrame:
@@ -24,9 +32,34 @@ def served_entries(i: Inputs) -> DataFrame:
     return i._get("served_entries", lambda: mt.evaluated_entries(served_lists(i), i.truth))
 
 
-def served_log_validation(spark: SparkSession, folder: str) -> DataFrame:
+def served_log_validation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the accepted rows of the served log and, beside them, those of
+    malformed requests with their reason. Returns the accepted rows."""
     i = Inputs(spark, folder)
-    return mt.served_log_validation(i.raw.served_recommendations, i.features, i.raw.accounts)
+    checked = mt.check_served_log(i.raw.served_recommendations, i.features, i.raw.accounts)
+    return publish_checked(checked, output_path(spark, "served_log", out_dir))[0].select(*mt.SERVED_COLUMNS)
+
+
+def served_adoption_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write what followed each served recommendation, and how often each model
+    version and reason led to an adoption. Returns the former."""
+    i, out = Inputs(spark, folder), output_path(spark, "served_adoption", out_dir)
+    served = mt.served_log_validation(i.raw.served_recommendations, i.features, i.raw.accounts)
+    followed = publish(hs.served_adoption(served, i.first_adoption, i.as_of), os.path.join(out, "recommendations"))
+    save_table(hs.adoption_rates(followed), os.path.join(out, "adoption_rates"))
+    return followed
+
+
+EXAMPLE_CUTOFFS = (dt.date(2024, 3, 31), dt.date(2024, 6, 30), dt.date(2024, 9, 30))
+
+
+def future_adoption_examples_job(spark: SparkSession, folder: str, out_dir: str | None = None,
+                                 cutoffs=EXAMPLE_CUTOFFS) -> DataFrame:
+    """Write ranker training rows of several past dates, labelled by later adoptions."""
+    i, out = Inputs(spark, folder).materialize(("first_adoption",)), output_path(spark, "adoption_examples", out_dir)
+    parts = [publish(hs.adoption_examples(i.raw.accounts, i.features, i.raw.feature_usage, i.first_adoption, cutoff),
+                     os.path.join(out, cutoff.isoformat())) for cutoff in cutoffs]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,18 +29,16 @@ from uptake.models.bundle import load_bundle, save_bundle
 from uptake.operators import experiments as ex
 from uptake.operators import metrics as mt
 from uptake.operators import ranking as rk
+from uptake.operators import retrieval as rt
+from uptake.operators import similarity as sim
 from uptake.operators import splits as sp
 from uptake.operators import usage as us
 from uptake.operators.accounts import _vocabulary
 from uptake.plans.pipeline import Pipeline
 from uptake.plans.scoring import Inputs
 from uptake.plans.tuning import tune
-from uptake.session import scratch_path
-from uptake.sources import load_table, save_table
-
-
-def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return out_dir or scratch_path(spark, name)
+from uptake.session import output_path
+from uptake.sources import load_table, publish, save_table
 
 
 # Scoring and split stages ----------------------------------------------------
@@ -60,7 +58,7 @@ def build_interactions(inputs: Inputs, out_dir: str) -> dict[str, str]:
 
 def build_interactions_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Scoring stage: the written interactions table (account, feature, score)."""
-    paths = build_interactions(Inputs(spark, folder), _out(spark, "interactions", out_dir))
+    paths = build_interactions(Inputs(spark, folder), output_path(spark, "interactions", out_dir))
     return load_table(spark, paths["interactions"])
 
 
@@ -74,7 +72,7 @@ def evaluation_split(inputs: Inputs, out_dir: str) -> dict[str, str]:
 
 def evaluation_split_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Split stage: train and test rows as written."""
-    paths = evaluation_split(Inputs(spark, folder), _out(spark, "split", out_dir))
+    paths = evaluation_split(Inputs(spark, folder), output_path(spark, "split", out_dir))
     return load_table(spark, paths["split"]).select("account_id", "feature_id", "split", "score")
 
 
@@ -131,14 +129,14 @@ def candidate_generation(inputs: Inputs, out_dir: str, **model_params) -> Pipeli
 
 def candidate_generation_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Retrieval stage: the merged candidate pool of at most 50 per account."""
-    out = _out(spark, "retrieval", out_dir)
+    out = output_path(spark, "retrieval", out_dir)
     pipe = candidate_generation(staged_inputs(spark, folder, out), out)
     return pipe.pool
 
 
 def fit_als(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """ALS factors (rank 128) of every current account and catalog feature."""
-    out = _out(spark, "als", out_dir)
+    out = output_path(spark, "als", out_dir)
     inputs = Inputs(spark, folder)
     save_table(us.index_ids(inputs.current, inputs.features), os.path.join(out, "id_index"))
     index = load_table(spark, os.path.join(out, "id_index"))
@@ -148,7 +146,7 @@ def fit_als(spark: SparkSession, folder: str, out_dir: str | None = None) -> Dat
 
 def fit_hybrid(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Hybrid token embeddings and biases (128 components, WARP loss)."""
-    out = _out(spark, "hybrid", out_dir)
+    out = output_path(spark, "hybrid", out_dir)
     inputs = Inputs(spark, folder)
     pipe = Pipeline(inputs)
     save_table(pipe.token_matrix, os.path.join(out, "token_matrix"))
@@ -179,7 +177,7 @@ def ranker_training(pipe: Pipeline, out_dir: str, trials: int = 40, seed: int =
 
 def ranker_training_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Ranking stage: tune LambdaRank over 40 trials and refit; returns the trial log."""
-    out = _out(spark, "ranking", out_dir)
+    out = output_path(spark, "ranking", out_dir)
     pipe = candidate_generation(staged_inputs(spark, folder, out), out)
     return ranker_training(pipe, out)
 
@@ -204,6 +202,33 @@ def batch_recommendations(pipe: Pipeline, out_dir: str, query_ids: DataFrame | N
     return load_table(spark, os.path.join(out_dir, "recommendations"))
 
 
+def write_feed(pipe: Pipeline, out_dir: str, model_version: str, generated_at) -> DataFrame:
+    """Write one nested JSON record for each account with recommendations."""
+    return publish(pipe.feed(model_version, generated_at), os.path.join(out_dir, "feed"), "json")
+
+
+def write_similar_accounts(pipe: Pipeline, query_ids: DataFrame, out_dir: str, n: int = 5) -> DataFrame:
+    """Write the accounts most similar to each queried one, and unknown ids."""
+    found, rejects = sim.similar_accounts(query_ids, pipe.neighbor_vectors, pipe.i.interactions, pipe.i.features, n,
+                                          pipe.factor_dim)
+    save_table(rejects, os.path.join(out_dir, "rejects"))
+    return publish(found, os.path.join(out_dir, "similar_accounts"))
+
+
+def write_feature_audience(pipe: Pipeline, query_ids: DataFrame, out_dir: str, n: int = 100) -> DataFrame:
+    """Write the likeliest new users of each queried feature, and unknown ids."""
+    found, rejects = rt.feature_audience(query_ids, pipe.hybrid_account_vectors, pipe.hybrid_feature_vectors,
+                                         pipe.i.interactions, pipe.i.current, pipe.i.features, n, pipe.token_dim)
+    save_table(rejects, os.path.join(out_dir, "rejects"))
+    return publish(found, os.path.join(out_dir, "feature_audience"))
+
+
+def write_summary(report: DataFrame, out_dir: str) -> DataFrame:
+    """Write the report's accuracy metrics by k and return its headline figures."""
+    save_table(mt.metric_by_k(report), os.path.join(out_dir, "metric_by_k"))
+    return publish(mt.report_summary(report), os.path.join(out_dir, "summary"))
+
+
 def _serving_pipeline(spark: SparkSession, folder: str, out: str, k: int) -> Pipeline:
     pipe = candidate_generation(staged_inputs(spark, folder, out), out)
     pipe.ranker = default_ranker(pipe)
@@ -214,7 +239,7 @@ def _serving_pipeline(spark: SparkSession, folder: str, out: str, k: int) -> Pip
 def batch_recommendation_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Nightly scoring: cold accounts get onboarding lists, warm ones the
     ranked pool; one row per account and rank."""
-    out = _out(spark, "recommendations", out_dir)
+    out = output_path(spark, "recommendations", out_dir)
     pipe = _serving_pipeline(spark, folder, out, k=10)
     recs = batch_recommendations(pipe, out, pipe.i.current.select("account_id"))
     return recs.select("account_id", "rank", "feature_id", "relevance_score", "reason_code", "cold_start_used")
@@ -244,12 +269,35 @@ def evaluate_lists(pipe: Pipeline, lists: DataFrame, out_dir: str) -> DataFrame:
 
 def offline_evaluation_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Evaluation stage: 15 recommendations per account, then the 35-row report."""
-    out = _out(spark, "evaluation", out_dir)
+    out = output_path(spark, "evaluation", out_dir)
     pipe = _serving_pipeline(spark, folder, out, k=15)
     lists = batch_recommendations(pipe, out)
     return evaluate_lists(pipe, lists, out).select("metric", "k", "value")
 
 
+def compare_retrievers(pipe: Pipeline) -> DataFrame:
+    """Recall, NDCG and hit rate at 10 and 50 of each retrieval model's list, the
+    merged pool, the most-adopted features and a random order."""
+    i = pipe.i
+    adopters = i.train.groupBy("feature_id").agg(F.array(F.count("*").cast("double")).alias("vector"))
+    everyone = i.current.select("account_id", F.array(F.lit(1.0)).alias("vector"))
+    lists = {
+        "als": pipe.als_candidates, "hybrid": pipe.hybrid_candidates, "pool": pipe.pool,
+        "most_adopted": rt.factor_candidates(i.current, i.features, everyone, adopters, i.train, pipe.pool_size, dim=1),
+        "random": ex.random_baseline(i.current, i.features, i.train, pipe.pool_size),
+    }
+    scored = [mt.ranking_metrics(found, i.truth, (10, 50)).where(F.col("metric").isin("recall", "ndcg", "hit_rate")).select(
+        F.lit(name).alias("method"), "metric", "k", "value", "n_accounts") for name, found in lists.items()]
+    return reduce(DataFrame.unionByName, scored)
+
+
+def retriever_comparison_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Fit both retrieval models and write how they compare with simple lists."""
+    out = output_path(spark, "retrievers", out_dir)
+    return publish(compare_retrievers(candidate_generation(staged_inputs(spark, folder, out), out)),
+                   os.path.join(out, "comparison"))
+
+
 # Backtests and bundles ------------------------------------------------------------
 
 BACKTEST_CUTOFFS = (dt.date(2024, 6, 30), dt.date(2024, 9, 30), dt.date(2024, 12, 31))
@@ -261,7 +309,7 @@ def rolling_backtest(spark: SparkSession, folder: str, cutoffs=BACKTEST_CUTOFFS,
                      ranker_params: lr.RankerParams = lr.RankerParams()) -> DataFrame:
     """Split, retrieval, ranking and evaluation as of each cut-off, with usage
     after the cut-off invisible; one report row per cut-off and metric."""
-    out = _out(spark, "backtest", out_dir)
+    out = output_path(spark, "backtest", out_dir)
     reports = []
     for cutoff in cutoffs:
         sub = os.path.join(out, cutoff.isoformat())
@@ -284,7 +332,7 @@ def model_bundle_roundtrip(spark: SparkSession, folder: str, out_dir: str | None
                            ranker_params: lr.RankerParams = lr.RankerParams()) -> DataFrame:
     """Fit, save one bundle, reload it and score the pool with both; returns
     (account_id, feature_id, score, reloaded_score)."""
-    out = _out(spark, "bundle", out_dir)
+    out = output_path(spark, "bundle", out_dir)
     pipe = candidate_generation(staged_inputs(spark, folder, out), out,
                                 als_params=als_params, hybrid_params=hybrid_params)
     pipe.ranker = default_ranker(pipe, ranker_params)

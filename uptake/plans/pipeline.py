@@ -83,7 +83,8 @@ class Pipeline:
     def token_matrix(self) -> DataFrame:
         return self._get(
             "token_matrix",
-            lambda: tk.token_matrix(self.account_tokens, self.feature_tokens, self.i.current, self.i.features),
+            lambda: cut_lineage(tk.token_matrix(
+                self.account_tokens, self.feature_tokens, self.i.current, self.i.features)),
         )
 
     @property

@@ -1,7 +1,8 @@
 """Scoring-stage queries over a folder of input tables.
 
-Each function takes (spark, folder) and returns a lazy DataFrame; nothing is
-collected. They are the building blocks that the end-to-end jobs reuse.
+Each function takes (spark, folder); nothing is collected. Those that publish a
+table also take the folder to write it to, by default a fresh one under the
+session's shared checkpoint folder, and return it as written.
 """
 
 from __future__ import annotations
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uptake.operators import accounts as acc
 from uptake.operators import experiments as ex
+from uptake.operators import history as hs
 from uptake.operators import splits as sp
 from uptake.operators import usage as us
-from uptake.session import cut_lineage
-from uptake.sources import Tables
+from uptake.session import cut_lineage, output_path
+from uptake.sources import Tables, publish, publish_checked
 
 
 class Inputs:
@@ -125,14 +127,17 @@ class Inputs:
         )
 
 
-def current_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per account (latest snapshot, cleaned labels)."""
-    return Inputs(spark, folder).current
+def current_accounts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One current row per account (latest snapshot, cleaned labels), written."""
+    return publish(Inputs(spark, folder).current, output_path(spark, "current_accounts", out_dir))
 
 
-def validate_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean usage rows: de-duplicated, known keys, valid counts."""
-    return Inputs(spark, folder).clean_usage
+def validate_usage(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write clean usage (each delivered row once, known keys, valid counts) and,
+    beside it, the rejected rows with their reason. Returns the clean rows."""
+    t = Tables(spark, folder)
+    return publish_checked(us.check_usage(t.feature_usage, t.features, t.accounts),
+                           output_path(spark, "usage", out_dir))[0]
 
 
 def parse_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,9 +189,10 @@ def route_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).routes
 
 
-def index_ids(spark: SparkSession, folder: str) -> DataFrame:
+def index_ids(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Zero-based indexes of accounts and features, written."""
     i = Inputs(spark, folder)
-    return us.index_ids(i.current, i.features)
+    return publish(us.index_ids(i.current, i.features), output_path(spark, "id_index", out_dir))
 
 
 def segment_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,14 +247,20 @@ def experiment_rates(spark: SparkSession, folder: str) -> DataFrame:
     return ex.account_rates(i.raw.experiment_outcomes, i.arms, i.features)
 
 
-def experiment_lift(spark: SparkSession, folder: str) -> DataFrame:
-    return ex.experiment_lift(experiment_rates(spark, folder))
+def experiment_lift(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Adoption by arm, from the per-account rates that are written first."""
+    return ex.experiment_lift(publish(experiment_rates(spark, folder), output_path(spark, "experiment_rates", out_dir)))
 
 
 def welch_test(spark: SparkSession, folder: str) -> DataFrame:
     return ex.welch_test(experiment_rates(spark, folder))
 
 
+def feature_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each adoption month's accounts that still use the feature, by age."""
+    return hs.feature_retention(Inputs(spark, folder).clean_usage)
+
+
 def approx_feature_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct adopting accounts per feature and month."""
     return us.approx_feature_reach(Inputs(spark, folder).clean_usage)

@@ -98,6 +98,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{os.urandom(6).hex()}")
 
 
+def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """The folder that a job writes to: the given one or a fresh shared one."""
+    return out_dir or scratch_path(spark, name)
+
+
 _SHIPPED: set = set()
 
 

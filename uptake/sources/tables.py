@@ -62,6 +62,24 @@ def save_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "over
     writer.save(path)
 
 
+def publish(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write a table and return it as written."""
+    save_table(df, path, fmt)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+
+
+def publish_checked(checked: DataFrame, path: str, reason_col: str = "reject_reason") -> tuple[DataFrame, DataFrame]:
+    """Write accepted and rejected rows in one pass, each to its own partition of
+    ``status``. Rows without a reason are accepted. Returns both as written, the
+    rejected ones with their reason."""
+    status = F.when(F.col(reason_col).isNull(), "accepted").otherwise("rejected")
+    marked = checked.withColumn("status", status)
+    save_table(marked, path, partition_by=["status"])
+    written = checked.sparkSession.read.schema(marked.schema).parquet(path)
+    return (written.where("status = 'accepted'").drop(reason_col, "status"),
+            written.where("status = 'rejected'").drop("status"))
+
+
 def load_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Read back a table written by ``save_table``."""
     reader = spark.read
