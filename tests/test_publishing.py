@@ -111,6 +111,23 @@ def test_only_whole_model_versions_are_read(spark, tmp_path):
     assert [r.score for r in loaded["ranker"].transform(rows).collect()] == [2.0, -2.0]
 
 
+def test_retrievers_are_compared_by_hand(spark, features, accounts):
+    def ranked(*rows):
+        return spark.createDataFrame(rows, "account_id bigint, rank int, feature_id string")
+
+    train = spark.createDataFrame([(1, "c"), (2, "c"), (3, "a")], "account_id bigint, feature_id string")
+    truth = spark.createDataFrame([(1, ["a"], 1), (3, ["b", "c"], 2)],
+                                  "account_id bigint, held_out array<string>, n_held_out bigint")
+    pipe = SimpleNamespace(als_candidates=ranked((1, 1, "a")), hybrid_candidates=ranked((3, 11, "c")), pool=ranked((3, 1, "b")),
+                           pool_size=50, i=SimpleNamespace(train=train, truth=truth, features=features, current=accounts))
+    rows = {(r.method, r.metric, r.k): r.value for r in jobs.compare_retrievers(pipe).where("n_accounts = 2").collect()}
+    assert len(rows) == 30
+    assert [rows[m, "recall", 10] for m in ("als", "hybrid", "pool", "most_adopted", "random")] == [0.5, 0.0, 0.25, 1.0, 1.0]
+    assert rows["hybrid", "recall", 50] == 0.25
+    # Account 1's a comes first of a, b; account 3 has c, then b, and both are in its truth.
+    assert rows["most_adopted", "ndcg", 10] == 1.0
+
+
 def test_plan_eligible_pool_keeps_order(spark, features, accounts):
     def ranked(rows):
         return spark.createDataFrame(rows, "account_id bigint, feature_id string, score double, rank int")

@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptake.functions.frames import attach_totals
 from uptake.models import als as als_model
 from uptake.models import hybrid as hybrid_model
 from uptake.models import lambdarank as lr
@@ -287,8 +288,8 @@ def compare_retrievers(pipe: Pipeline) -> DataFrame:
         "random": ex.random_baseline(i.current, i.features, i.train, pipe.pool_size),
     }
     scored = [mt.ranking_metrics(found, i.truth, (10, 50)).where(F.col("metric").isin("recall", "ndcg", "hit_rate")).select(
-        F.lit(name).alias("method"), "metric", "k", "value", "n_accounts") for name, found in lists.items()]
-    return reduce(DataFrame.unionByName, scored)
+        F.lit(name).alias("method"), "metric", "k", "value") for name, found in lists.items()]
+    return attach_totals(reduce(DataFrame.unionByName, scored), i.truth.agg(F.count("*").alias("n_accounts")))
 
 
 def retriever_comparison_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
