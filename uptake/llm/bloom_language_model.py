@@ -32,13 +32,13 @@ from pyspark.sql import functions as F
 from uptake.llm.text_arrays import mix, pieces, text_bytes, word_hashes
 from uptake.session import cut_lineage, ship_package
 
-BIGRAM_WEIGHT = 0.05
+BIGRAM_WEIGHT = 0.4
 SMOOTHING = 0.1
 # Most bits of a segment, about; a task builds whole segments.
 SEGMENT_BITS = 1 << 23
 # Workers get at most so many full segments at once.
-SEGMENTS = 64
-PROBES, BITS_PER_ENTRY = 8, 16
+SEGMENTS = 128
+PROBES, BITS_PER_ENTRY = 7, 10
 # Most frequent words whose exact counts every worker gets; others are joined.
 COMMON_WORDS = 200_000
 
