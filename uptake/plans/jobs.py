@@ -34,7 +34,6 @@ from uptake.operators import retrieval as rt
 from uptake.operators import similarity as sim
 from uptake.operators import splits as sp
 from uptake.operators import usage as us
-from uptake.operators.accounts import _vocabulary
 from uptake.plans.pipeline import Pipeline
 from uptake.plans.scoring import Inputs
 from uptake.plans.tuning import tune
