@@ -42,6 +42,29 @@ def test_few_accounts_have_few_neighbours(spark):
     assert sim.cosine_neighbors(none, none).count() == sim.cosine_neighbors(one, one).count() == 0
 
 
+def test_few_hits_are_held_while_candidates_pass():
+    """Made-up vectors: 20 queries meet 30,000 candidates and hold some hundred of them."""
+    draw = np.random.default_rng(3)
+    units = sim._unit_rows(draw.standard_normal((30_000, 8)))
+    found = sim.Nearest(np.arange(20), units[:20], 5, 6)
+    for start in range(0, 30_000, 1_000):
+        found.meet(np.arange(20), np.arange(start, start + 1_000), units[start:start + 1_000])
+        assert found.held <= found.limit <= 2_000
+    got = found.result()
+    cosines = np.round(units[:20] @ units.T, 6)
+    for a in range(20):
+        best = [b for b in np.lexsort((np.arange(30_000), -cosines[a])) if b != a][:5]
+        assert got[got["account_id"] == a]["neighbor_id"].tolist() == best
+
+
+def test_no_partial_lists_are_shuffled(spark, capsys):
+    """The neighbours leave the search as they are: no window ranks them again."""
+    vectors = spark.createDataFrame([(i, [float(i % 7), 1.0] + [0.0] * 6) for i in range(50)], VECTORS)
+    sim.cosine_neighbors(vectors, vectors, k=3, block_rows=10).explain()
+    plan = capsys.readouterr().out
+    assert "MapInPandas" in plan and "Window" not in plan.split("MapInPandas")[0]
+
+
 def test_far_cells_are_passed_over():
     """Cells of 5 degrees around the axes: a query near one needs no other."""
     axes = np.eye(8)
