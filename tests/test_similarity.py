@@ -1,5 +1,7 @@
 """Cosine neighbours against all pairs, and the signals built on them."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -93,3 +95,28 @@ def test_neighbour_adoption_by_hand(spark):
     rates = {(r[0], r[1]): r[2] for r in sim.neighbor_adoption(pool, neighbors, train, features).collect()}
     assert rates == {(1, "f129"): 2 / 3, (1, "f063"): 1 / 3, (1, "f064"): 1 / 3, (1, "f001"): 0, (1, "f000"): 1 / 3,
                      (5, "f000"): 0, (6, "f000"): 0}
+
+
+def test_pair_signals_are_added_without_a_shuffle_by_pair(spark, capsys):
+    """Signals by hand, and each pair keeps its other columns; the pairs move by account alone."""
+    features = spark.createDataFrame([("a", 1, "x", 0.5, 0.2), ("b", 2, "x", 0.25, 0.4), ("c", 3, "y", 1.0, 1.0)],
+                                     "feature_id string, catalog_position int, category string, avg_adoption_rate double, "
+                                     "churn_reduction_score double")
+    train = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b")], "account_id bigint, feature_id string")
+    current = spark.createDataFrame([(1, 0.5), (2, 1.0), (3, 0.0)], "account_id bigint, churn_probability double")
+    pairs = spark.createDataFrame([(1, "b", 7), (1, "c", 8), (3, "a", 9)], "account_id bigint, feature_id string, label int")
+    rows = sim.with_co_adoption(pairs, train, sim.feature_jaccard(train, features), features)
+    rows = sim.with_pair_signals(rows, current, features, sim.category_adoption(train, features))
+    got = {(r.account_id, r.feature_id): (r.label, r.co_adoption, r.source_feature, r.adoption_gap, r.churn_boost)
+           for r in rows.collect()}
+    assert got == {(1, "b"): (7, 0.5, "a", -0.25, 0.2), (1, "c"): (8, 0.0, None, 1.0, 0.5), (3, "a"): (9, 0.0, None, 0.5, 0.0)}
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        rows.select("*").explain()
+    finally:
+        spark.conf.set(limit, before)
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(account_id#\w+, \d", plan)
+    assert not re.search(r"hashpartitioning\(account_id#\w+, feature_id", plan)
