@@ -1,9 +1,11 @@
 """The fused serving pass against the three operators it replaces, on
 small scored pools built here with ties, a flat pool and a one-row pool."""
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from uptake.operators import ranking as rk
+from uptake.operators.retrieval import ACCOUNTS_AT_ONCE, _slices
 
 COLUMNS = ("account_id bigint, feature_id string, catalog_position int, score double, adoption_gap double, "
            "churn_boost double, neighbor_rate double, co_adoption double, source_feature string")
@@ -40,3 +42,11 @@ def test_fused_pass_equals_joined_operators(spark):
     assert fused.where(F.col("account_id") == 1).count() == 10
     flat = fused.where(F.col("account_id") == 2).select("relevance_score").distinct().collect()
     assert len(flat) == 1 and 0.75 < flat[0][0] < 1.0
+
+
+def test_a_task_scores_few_accounts_at_once():
+    """Whatever number of accounts a batch holds, none is lost and no frame is large."""
+    batches = [pd.DataFrame({"account_id": range(start, start + n)}) for start, n in ((0, 2500), (2500, 0), (2500, 3))]
+    frames = list(_slices(iter(batches)))
+    assert max(map(len, frames)) <= ACCOUNTS_AT_ONCE < 2500
+    assert pd.concat(frames)["account_id"].tolist() == list(range(2503))
