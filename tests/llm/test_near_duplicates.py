@@ -135,6 +135,13 @@ def test_repeated_passage_is_cut_once(spark):
     assert left == dict(rows) | {2: "Ünder way, and on. \nAnother end."}
 
 
+def test_units_of_texts_are_shuffled_once(spark, capsys):
+    """Once by digest to find the repeated ones, and those alone by text."""
+    repeated_passages(spark.createDataFrame([(1, "a text")], "doc_id bigint, text string")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(digests") == 1 and plan.count("Exchange ") == 2
+
+
 def test_repeated_passage_without_sentence_marks_is_always_found(spark):
     """Passages of 51 words amid other words, all made up."""
     draw = random.Random(3)

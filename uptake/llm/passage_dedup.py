@@ -25,12 +25,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.llm.text_arrays import mix, pieces, text_bytes, word_starts_and_hashes
-from uptake.session import cut_lineage, ship_package
+from uptake.session import ship_package
 
 LEAST_WORDS = 20
 UNIT_WORDS = 8
 
-_UNITS = "doc_id bigint, digests array<bigint>, begins array<int>, words array<int>, starts array<int>, ends array<int>"
+# A place is a unit's first word and first character, a span its numbers of words
+# and characters; the words are in the upper 32 bits.
+_UNITS = "doc_id bigint, digests array<bigint>, places array<bigint>, spans array<bigint>"
+_LOW = (1 << 32) - 1
 _ENDS_SENTENCE = np.zeros(256, dtype=bool)
 _ENDS_SENTENCE[[ord("."), ord("!"), ord("?")]] = True
 
@@ -45,16 +48,19 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     have no passages. Of repeated rows one keeps its text.
     """
     ship_package(documents.sparkSession)
-    texts = cut_lineage(
-        documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-        .mapInArrow(_units, _UNITS)).withColumn("row", F.monotonically_increasing_id())
-    units = texts.select("doc_id", "row", F.explode(
-        F.arrays_zip("digests", "begins", "words", "starts", "ends")).alias("of")).select(
-        F.struct("doc_id", "row", F.col("of.begins").alias("word")).alias("at"), "of.*").drop("begins")
-    firsts = units.groupBy("digests").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = units.join(firsts.drop("n"), "digests").where("at > first").select(
-        "at.*", (F.col("at.word") + F.col("words")).alias("end_word"), "starts", "ends",
-        F.col("first.doc_id").alias("first_doc_id"))
+    texts = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
+        _units, _UNITS).withColumn("row", F.monotonically_increasing_id())
+    units = texts.select("doc_id", "row", F.explode(F.arrays_zip("digests", "places", "spans")).alias("of")).select(
+        "doc_id", "row", "of.*")
+    # Units move once: a digest's places are read in order, and the first one is known by then.
+    in_order = Window.partitionBy("digests").orderBy("doc_id", "row", "places")
+    word = F.shiftright("places", 32).cast("int")
+    starts = F.col("places").bitwiseAND(_LOW).cast("int")
+    later = units.withColumn("first_doc_id", F.first("doc_id").over(in_order.rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))).withColumn("nth", F.row_number().over(in_order)).where(
+        "nth > 1").select(
+        "doc_id", "row", word.alias("word"), (word + F.shiftright("spans", 32)).cast("int").alias("end_word"),
+        starts.alias("starts"), (starts + F.col("spans").bitwiseAND(_LOW)).cast("int").alias("ends"), "first_doc_id")
     in_text = Window.partitionBy("row").orderBy("word", "end_word").rowsBetween(Window.unboundedPreceding, -1)
     to_here = Window.partitionBy("row").orderBy("word", "end_word").rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -110,7 +116,7 @@ def _digests(hashes: np.ndarray, begin: np.ndarray, words: np.ndarray) -> np.nda
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The units of each text: digest, first word, number of words, start and end."""
+    """The units of each text: digest, place and span."""
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
         for lo, hi in pieces(offsets):
@@ -136,9 +142,9 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chars = np.concatenate(([0], np.cumsum((part & 0xC0) != 0x80)))
             text = np.searchsorted(at, starts[begin], "right") - 1
             lists = pa.array(np.searchsorted(begin, first).astype(np.int32))
-            columns = [digests.view(np.int64), (begin - first[text]).astype(np.int32), words.astype(np.int32),
-                       (chars[starts[begin]] - chars[at[text]]).astype(np.int32),
-                       (chars[ends[last]] - chars[at[text]]).astype(np.int32)]
+            start = chars[starts[begin]] - chars[at[text]]
+            length = chars[ends[last]] - chars[at[text]] - start
+            columns = [digests.view(np.int64), (begin - first[text]) << 32 | start, words << 32 | length]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(lo, hi - lo), *(pa.ListArray.from_arrays(lists, pa.array(c)) for c in columns)],
-                names=["doc_id", "digests", "begins", "words", "starts", "ends"])
+                names=["doc_id", "digests", "places", "spans"])
