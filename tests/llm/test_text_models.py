@@ -4,6 +4,7 @@ import math
 import os
 import random
 import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from uptake.llm.bloom_language_model import score_texts
 from uptake.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
+from uptake.llm.queries import document_toxicity
 from uptake.llm.quality_trees import grow_boosted_trees, labelled_sample, quality_score, text_statistics
 from uptake.llm.secret_scan import (common_words, secrets_in, seeded_findings, train_secret_forest,
                                     without_secrets)
@@ -114,6 +116,21 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert [r[0] >= 0.3 for r in table.select(toxicity_score(model, F.col("text"))).collect()] == [True] * 3 + [False] * 3
 
 
+def test_rare_insults_of_a_large_table_are_learned(spark, tmp_path):
+    """All labelled texts count. The insults are random letters made up for this test."""
+    draw = random.Random(8)
+    insults = ["".join(draw.choices("bcdfghjklmnpqrstvwxz", k=7)) for _ in range(40)]
+    ids = [i for i in range(17_000) if zlib.crc32(str(i).encode()) % 4 != 2]
+    texts = [f"some kind words {insults[k // 3]}" if k < 120 else "some kind words" for k in range(len(ids))]
+    draw.shuffle(ids)
+    rows = [*zip(ids, texts), *((-1 - k, f"you {word}") for k, word in enumerate(insults))]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [(i, int(k < 120)) for k, i in enumerate(ids)]
+    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    found = document_toxicity(spark, str(tmp_path)).where("doc_id < 0").agg(F.sum("predicted")).first()[0]
+    assert found == len(insults)
+
+
 def test_secrets_are_found_and_masked(spark):
     """All credentials here are random strings made up for this test."""
     draw = random.Random(6)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from uptake.functions.frames import bounded_broadcast
 from uptake.llm.binned_trees import Binned, Trees
 from uptake.llm.text_arrays import pieces, text_bytes, word_starts_and_hashes
 from uptake.session import ship_package
@@ -81,15 +82,18 @@ def grow_boosted_trees(rows: np.ndarray, labels: np.ndarray) -> Trees:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label_col: str, learnable: Column,
-                    id_col: str = "doc_id", text_col: str = "text", rows: int = SAMPLE_ROWS) -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text", rows: int | None = SAMPLE_ROWS) -> DataFrame:
     """At most ``rows`` texts with a label of 0 or 1, those whose ids hash lowest.
+    All of them if ``rows`` is None.
 
     ``learnable`` is a boolean column expression over ``labels``.
     """
     chosen = labels.where(learnable & F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("_id")).agg(
-        F.max(label_col).cast("int").alias("label")).orderBy(F.xxhash64("_id"), "_id").limit(rows)
+        F.max(label_col).cast("int").alias("label"))
+    if rows is not None:
+        chosen = chosen.orderBy(F.xxhash64("_id"), "_id").limit(rows)
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "label")
+    return texts.join(bounded_broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "label")
 
 
 def train_quality(sample: DataFrame) -> Trees:

@@ -21,7 +21,6 @@ from uptake.llm.passage_dedup import repeated_passages
 from uptake.llm.quality_trees import ACCEPTED, labelled_sample, quality_score, train_quality
 from uptake.llm.secret_scan import common_words, secrets_in, seeded_findings, train_secret_forest
 from uptake.llm.source_mixing import mix_sources
-from uptake.llm.toxicity import SAMPLE_ROWS as TOXICITY_ROWS
 from uptake.llm.toxicity import toxicity_score, train_toxicity
 
 
@@ -91,7 +90,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is toxic, learned from three quarters of the labels."""
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    model = train_toxicity(labelled_sample(documents, labels, "toxic", learnable=_fold(4) != 2, rows=TOXICITY_ROWS))
+    model = train_toxicity(labelled_sample(documents, labels, "toxic", learnable=_fold(4) != 2, rows=None))
     return documents.select(
         "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"),
         toxicity_score(model, F.col("text")).alias("score")).withColumn(

@@ -2,12 +2,12 @@
 
 1. A word that may be disguised becomes a lattice: each character stands for one
    or more letters, or for nothing where it separates or repeats. A character
-   language model of the sample's plain words weighs the paths, and Viterbi
+   language model of the most frequent plain words weighs the paths, and Viterbi
    decoding picks the likeliest original. Runs of single characters are read as
    one word first. Words in plain letters are their own only path.
 2. The evidence is a short list of word beginnings and whole words, learned from
-   labelled texts by greedy cover: the feature that explains the most toxic
-   texts enters, these texts leave, and so on. Copies of a toxic text thus don't
+   all labelled texts by greedy cover: the features that explain the most toxic
+   texts enter, these texts leave, and so on. Copies of a toxic text thus don't
    make its harmless words suspicious.
 3. A text scores as its most toxic restored word.
 """
@@ -17,7 +17,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from math import log
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake.llm.text_arrays import LOWER, pieces, span_hashes, text_bytes, word_spans
-from uptake.session import ship_package
+from uptake.session import cut_lineage, ship_package
 
-# Labelled texts to learn from at most.
-SAMPLE_ROWS = 6_000
 LEAST_TEXTS = 3
 LEAST_PRECISION = 0.9
 CACHED_WORDS = 300_000
@@ -48,6 +48,7 @@ class CharacterModel:
 
     pairs: dict[tuple[str, str], float]
     unseen: float = -9.0
+    name: str = field(default_factory=lambda: uuid4().hex)
 
     @classmethod
     def of(cls, words: list[str]) -> CharacterModel:
@@ -57,6 +58,17 @@ class CharacterModel:
             before[left] += n
         return cls({pair: log(n / before[pair[0]]) for pair, n in pairs.items()})
 
+    def original(self, word: str) -> str:
+        """A word itself if it isn't disguised, else as restored."""
+        if not is_disguised(word):
+            return word
+        known = _restored_words(self.name)
+        if word not in known:
+            if len(known) > CACHED_WORDS:
+                known.clear()
+            known[word] = self.restore(word)
+        return known[word]
+
     def restore(self, word: str) -> str:
         """The likeliest letters behind a word."""
         best = {"": (0.0, "")}
@@ -79,6 +91,12 @@ class CharacterModel:
         return min((cost - self.pairs.get((last, ""), self.unseen), text) for last, (cost, text) in best.items())[1]
 
 
+@lru_cache(maxsize=2)
+def _restored_words(model: str) -> dict[str, str]:
+    """Words that a character model has restored, kept from task to task."""
+    return {}
+
+
 def is_disguised(word: str) -> bool:
     """Whether a word has other than plain letters or repeats a letter thrice."""
     return not word.isalpha() or any(a == b == c for a, b, c in zip(word, word[1:], word[2:]))
@@ -100,7 +118,7 @@ class ToxicityModel:
 
     def word_score(self, word: str) -> float:
         word = word.strip(EDGES)
-        restored = {word, self.letters.restore(word)} if word and is_disguised(word) else {word}
+        restored = {word, self.letters.original(word)} if word else {word}
         return max((self.evidence.get(f, self.rest) for w in restored for f in features(w)), default=self.rest)
 
     def scores(self, column: pa.Array) -> np.ndarray:
@@ -146,64 +164,103 @@ def distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np
             np.concatenate([text, np.array(spelled_in, dtype=text.dtype)]))
 
 
-def train_toxicity(sample: DataFrame) -> ToxicityModel:
-    """Learn from a bounded sample of (doc_id, text, label)."""
-    ship_package(sample.sparkSession)
-    texts = sample.dropDuplicates(["doc_id"])
-    plain = texts.mapInArrow(_letter_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    common = plain.orderBy(F.desc("n"), "word").limit(20_000).toPandas()
+def train_toxicity(labelled: DataFrame) -> ToxicityModel:
+    """Learn from all rows of (doc_id, text, label). A repeated doc_id counts once.
+
+    Words are counted by the texts that have them, and only then restored, each
+    once. A feature counts as often as its words do.
+    """
+    ship_package(labelled.sparkSession)
+    words = cut_lineage(
+        labelled.dropDuplicates(["doc_id"]).select("text", "label").mapInArrow(_word_counts, "word string, toxic bigint, n bigint")
+        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")))
+    common = words.mapInArrow(_plain_words, words.schema).orderBy(F.desc("n"), "word").limit(20_000).toPandas()
     letters = CharacterModel.of(common["word"].tolist())
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column(1))
-            words, which, text = distinct_words(LOWER[data], offsets)
-            own = [features(letters.restore(w) if is_disguised(w) else w) if w else []
-                   for w in (w.strip(EDGES) for w in words)]
-            pairs = {(t, f) for t, w in set(zip(text.tolist(), which.tolist())) for f in own[w]}
-            rows = np.array([t for t, _ in pairs], dtype=np.int64)
+            own = [features(letters.original(word)) for word in batch.column(0).to_pylist()]
+            rows = pa.array(np.repeat(np.arange(len(own)), [len(x) for x in own]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows)), pa.array([f for _, f in pairs], pa.string()),
-                 batch.column(2).take(pa.array(rows))], names=["doc_id", "feature", "label"])
-
-    found = texts.select("doc_id", "text", "label").mapInArrow(featured, "doc_id bigint, feature string, label int")
-    counts = found.groupBy("feature").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"), F.collect_list(
-        F.when(F.col("label") == 1, F.col("doc_id"))).alias("texts")).where(
-        (F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") >= LEAST_PRECISION * F.col("n")))
-    rows = counts.orderBy("feature").toPandas()
-    total = texts.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    return _cover(rows, int(total[0]), int(total[1]), letters)
-
-
-def _cover(rows, texts: int, toxic: int, letters: CharacterModel) -> ToxicityModel:
-    """Pick features by the number of toxic texts that no earlier one explains."""
-    sizes = rows["texts"].map(len).to_numpy(dtype=np.int64)
-    ids = np.concatenate([np.zeros(0, np.int64), *rows["texts"]]).astype(np.int64)
-    feature, (_, text) = np.repeat(np.arange(len(rows)), sizes), np.unique(ids, return_inverse=True)
-    evidence, left = {}, toxic
-    while len(feature):
-        gain = np.bincount(feature, minlength=len(rows))
-        best = int(gain.argmax())
-        if gain[best] < LEAST_TEXTS:
-            break
-        evidence[rows["feature"][best]] = (rows["toxic"][best] + 0.5) / (rows["n"][best] + 1)
-        left -= int(gain[best])
-        open_ = ~np.isin(text, text[feature == best])
-        feature, text = feature[open_], text[open_]
+                [pa.array([f for x in own for f in x], pa.string()), batch.column(1).take(rows), batch.column(2).take(rows)],
+                names=["feature", "toxic", "n"])
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, which, names in _words_of_texts(batch.column(1)):
+                own = [features(letters.original(word)) for word in names]
+                pairs = {(t, f) for t, w in zip(text.tolist(), which.tolist()) for f in own[w]}
+                rows = pa.array([t for t, _ in pairs], pa.int64())
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array([f for _, f in pairs], pa.string())],
+                                                 names=["doc_id", "feature"])
+
+    counts = cut_lineage(
+        words.mapInArrow(featured, "feature string, toxic bigint, n bigint").groupBy("feature")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+        .where((F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") >= LEAST_PRECISION * F.col("n"))))
+    explained = cut_lineage(
+        labelled.where("label = 1").dropDuplicates(["doc_id"]).select("doc_id", "text")
+        .mapInArrow(listed, "doc_id bigint, feature string").join(counts.select("feature"), "feature"))
+    evidence, left = _cover(explained, counts)
+    texts, toxic = labelled.select("doc_id", "label").distinct().agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     # What remains unexplained is the share of toxic texts among those without evidence.
+    left += toxic - explained.select("doc_id").distinct().count()
     rest = (left + 0.5) / (texts - toxic + left + 1) if texts else 0.0
     return ToxicityModel(letters, evidence, min(rest, 0.29))
 
 
-def _letter_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words in plain letters with their counts."""
+def _cover(explained: DataFrame, counts: DataFrame) -> tuple[dict[str, float], int]:
+    """The evidence of picked features, and how many texts of ``explained``
+    (doc_id, feature) have none of them.
+
+    In each round every open text votes for its feature that the most open texts
+    have. Features with enough votes are picked, and their texts close.
+    """
+    evidence = {}
+    while True:
+        gains = explained.groupBy("feature").agg(F.count("*").alias("gain"))
+        votes = explained.join(gains, "feature").groupBy("doc_id").agg(
+            F.min_by("feature", F.struct(-F.col("gain"), "feature")).alias("feature"))
+        picked = cut_lineage(votes.groupBy("feature").agg(F.count("*").alias("votes")).where(
+            F.col("votes") >= LEAST_TEXTS).join(counts, "feature"))
+        rows = picked.collect()
+        if not rows:
+            return evidence, explained.select("doc_id").distinct().count()
+        evidence |= {row["feature"]: (row["toxic"] + 0.5) / (row["n"] + 1) for row in rows}
+        closed = explained.join(picked.select("feature"), "feature").select("doc_id").distinct()
+        explained = cut_lineage(explained.join(closed, "doc_id", "left_anti"))
+
+
+def _words_of_texts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
+    """Distinct pairs of a text and one of its words, without marks at its edges, as
+    places in the column and in a list of words."""
+    data, offsets = text_bytes(column)
+    for lo, hi in pieces(offsets):
+        words, which, text = distinct_words(LOWER[data[offsets[lo]:offsets[hi]]], offsets[lo:hi + 1] - offsets[lo])
+        places: dict[str, int] = {}
+        bare = np.array([places.setdefault(word.strip(EDGES), len(places)) for word in words], dtype=np.int64)
+        text, which = np.divmod(np.unique(text.astype(np.int64) * len(places) + bare[which]), max(1, len(places)))
+        if "" in places:
+            named = which != places[""]
+            text, which = text[named], which[named]
+        yield text + lo, which, list(places)
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic texts and texts at all have each word."""
+    for batch in batches:
+        labels = batch.column(1).to_numpy(zero_copy_only=False)
+        for text, which, words in _words_of_texts(batch.column(0)):
+            n = np.bincount(which, minlength=len(words))
+            toxic = np.bincount(which, labels[text], minlength=len(words)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(toxic), pa.array(n)],
+                                             names=["word", "toxic", "n"]).filter(pa.array(n > 0))
+
+
+def _plain_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words in plain letters."""
     for batch in batches:
-        data, offsets = text_bytes(batch.column(1))
-        words, which, _ = distinct_words(LOWER[data], offsets)
-        times = np.bincount(which, minlength=len(words))
-        kept = [(w, n) for w, n in zip((w.strip(EDGES) for w in words), times.tolist()) if w and not is_disguised(w)]
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in kept], pa.string()),
-                                          pa.array([n for _, n in kept], pa.int64())], names=["word", "n"])
+        yield batch.filter(pa.array([not is_disguised(word) for word in batch.column(0).to_pylist()], pa.bool_()))
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
