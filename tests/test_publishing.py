@@ -138,3 +138,15 @@ def test_plan_eligible_pool_keeps_order(spark, features, accounts):
     found = rt.plan_eligible_pool(als, ranked([]), pool, train, accounts, features, 2)
     assert sorted((r.account_id, r.feature_id, r.rank, r.default_rank) for r in found.collect()) == [(1, "c", 1, 2), (2, "b", 1, 1)]
     assert found.where(F.col("candidate_score") != F.greatest("als_score", "hybrid_score")).isEmpty()
+
+
+def _pair_shuffles(rows, capsys):
+    capsys.readouterr()
+    rows.explain()
+    return capsys.readouterr().out.count("Exchange hashpartitioning(")
+
+
+def test_candidate_lists_are_shuffled_once(spark, features, capsys):
+    listed = spark.range(40).selectExpr("id % 4 as account_id", "'a' as feature_id", "0.5D as score", "1 as rank")
+    train = listed.select("account_id", "feature_id")
+    assert _pair_shuffles(rt.merge_candidates(listed, listed, train, features), capsys) == 1
