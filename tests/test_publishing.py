@@ -150,3 +150,10 @@ def test_candidate_lists_are_shuffled_once(spark, features, capsys):
     listed = spark.range(40).selectExpr("id % 4 as account_id", "'a' as feature_id", "0.5D as score", "1 as rank")
     train = listed.select("account_id", "feature_id")
     assert _pair_shuffles(rt.merge_candidates(listed, listed, train, features), capsys) == 1
+
+
+def test_plan_eligible_pool_shuffles_the_lists_once(spark, features, accounts, capsys):
+    listed = spark.range(40).selectExpr("id % 4 as account_id", "'a' as feature_id", "0.5D as score", "1 as rank")
+    train = listed.select("account_id", "feature_id")
+    # The other shuffle is that of the accounts.
+    assert _pair_shuffles(rt.plan_eligible_pool(listed, listed, listed, train, accounts, features), capsys) <= 2
